@@ -115,3 +115,9 @@ def matches_globs(c: Column | str, globs: str | Iterable[str]) -> Column:
 def last_part(c: Column | str, sep: str) -> Column:
     """The text after the last separator (the whole text when there is none)."""
     return F.substring_index(col_(c), sep, -1)
+
+
+def variant_text(v: Column, path: str) -> Column:
+    """A JSON value as text: strings as they are, other values as compact JSON, JSON null as null."""
+    x = F.try_variant_get(v, path, "variant")
+    return F.when(~F.is_variant_null(x), F.coalesce(F.try_variant_get(v, path, "string"), F.to_json(x)))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.functions.columns import epoch_seconds, json_quote, last_part, micros_text, url_decode_or_raw
+from opsflow.functions.columns import variant_text, epoch_seconds, json_quote, last_part, micros_text, url_decode_or_raw
 
 # Setting prefixes of the delivery targets and the kind each stands for.
 DELIVERY_TARGETS = {
@@ -48,10 +48,6 @@ def _has(keys: Column, name: str) -> Column:
     return F.coalesce(F.array_contains(keys, name), F.lit(False))
 
 
-def _text(v: Column, path: str) -> Column:
-    """A JSON value as text: strings as they are, anything else as compact JSON."""
-    return F.coalesce(F.try_variant_get(v, path, "string"), F.to_json(F.try_variant_get(v, path, "variant")))
-
 
 def with_variant(envelopes: DataFrame) -> DataFrame:
     return envelopes.withColumn("_v", F.try_parse_json("body"))
@@ -149,7 +145,7 @@ def event_attach_object(envelopes_classified: DataFrame, objects: DataFrame) ->
 def _api_message(v: Column, api_mode: str) -> Column:
     """Message of an API request. Proxy mode reads the request body; other modes the event itself."""
     if api_mode.upper() != "PROXY":
-        return F.coalesce(_text(v, "$.message"), F.to_json(v))
+        return F.coalesce(variant_text(v, "$.message"), F.to_json(v))
     body_v = F.try_variant_get(v, "$.body", "variant")
     body_s = F.try_variant_get(v, "$.body", "string")
     body_is_text = F.schema_of_variant(body_v) == "STRING"
@@ -159,9 +155,9 @@ def _api_message(v: Column, api_mode: str) -> Column:
     return (
         F.when(body_v.isNull() | F.is_variant_null(body_v), F.lit("{}"))
         .when(parsed.isNull(), F.concat(F.lit("Error parsing Proxy Body: "), body_s))
-        .when(parsed_obj.isNotNull() & has_msg, _text(parsed, "$.message"))
+        .when(parsed_obj.isNotNull() & has_msg, variant_text(parsed, "$.message"))
         .when(parsed_obj.isNotNull(), F.to_json(parsed))
-        .otherwise(_text(parsed, "$"))
+        .otherwise(variant_text(parsed, "$"))
     )
 
 
@@ -186,14 +182,14 @@ def event_extract(envelopes_classified: DataFrame, objects: DataFrame, api_mode:
         .otherwise(F.lit("API"))
     )
     message = (
-        F.when(kind == "sns", _text(v, "$.Records[0].Sns.Message"))
-        .when(kind == "sqs", _text(v, "$.Records[0].body"))
+        F.when(kind == "sns", variant_text(v, "$.Records[0].Sns.Message"))
+        .when(kind == "sqs", variant_text(v, "$.Records[0].body"))
         .when(kind == "kinesis", F.lit(""))
-        .when(kind == "codepipeline", F.concat(F.lit("Job ID: "), F.coalesce(_text(v, '$["CodePipeline.job"].id'), F.lit(""))))
+        .when(kind == "codepipeline", F.concat(F.lit("Job ID: "), F.coalesce(variant_text(v, '$["CodePipeline.job"].id'), F.lit(""))))
         .when(kind == "events", F.concat(F.lit("Event from "), F.coalesce(last_part(resource, "/"), F.lit(""))))
         .when(kind == "elb", F.lit("HTTP request from ALB"))
-        .when(kind == "ec2", F.coalesce(_text(v, "$.message"), F.lit("No message")))
-        .when(kind == "lambda", _text(v, "$.message"))
+        .when(kind == "ec2", F.coalesce(variant_text(v, "$.message"), F.lit("No message")))
+        .when(kind == "lambda", variant_text(v, "$.message"))
         .otherwise(_api_message(v, api_mode))
     )
     others = envelopes_classified.where(~kind.isin("invalid", "s3")).select(
