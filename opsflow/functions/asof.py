@@ -1,44 +1,79 @@
-"""As-of lookups: for each row, the latest earlier value of the same key.
+"""Ordered lookups per key without putting a whole key into one task.
 
-Spark has no as-of join. A window over the whole key would put a hot key's history into one task, so
-the order column is cut into fixed-width buckets: inside a (key, bucket) the lookup is a bounded
-window (the order column is unique, so a bucket holds at most ``bucket_width`` rows), and the value
-carried in from earlier buckets comes from a window over one summary row per (key, bucket).
+Spark has no as-of join, and a window over a whole key would send a hot key's history to a single
+task. So the order is also cut into buckets (a seq range, an hour of time): inside a (key, bucket) the
+lookup is an ordinary window over a bounded slice, and whatever comes from earlier buckets is carried
+in from one summary row per (key, bucket), which is orders of magnitude smaller than the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 16
+HOUR_MICROS = 3600 * 1_000_000
+
+_B = "_ord_bucket"
+
+
+def seq_bucket(seq: str, width: int = DEFAULT_BUCKET_WIDTH) -> Column:
+    """Buckets of a unique whole-number order column: at most ``width`` rows each."""
+    return F.floor(F.col(seq) / F.lit(width))
+
+
+def hour_bucket(ts: str) -> Column:
+    """Hour buckets of a timestamp column."""
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(HOUR_MICROS))
 
 
 def last_before(
     rows: DataFrame,
     keys: Sequence[str],
-    order: str,
+    order: Sequence[str],
     value: str,
     out: str,
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    bucket: Column,
+    inclusive: bool = False,
 ) -> DataFrame:
-    """Add ``out``: the ``value`` of the row with the greatest ``order`` below this row's, among rows
-    of the same ``keys`` whose ``value`` is not null. ``order`` must be a unique whole number."""
-    keys = list(keys)
-    b = "_asof_bucket"
-    with_b = rows.withColumn(b, F.floor(F.col(order) / F.lit(bucket_width)))
-    inside = Window.partitionBy(*keys, b).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = with_b.withColumn("_asof_local", F.last(value, ignorenulls=True).over(inside))
+    """Add ``out``: the ``value`` of the last row before this one (by ``order``) among rows of the
+    same ``keys`` with a non-null ``value``; with ``inclusive`` the row itself counts too.
+    ``order`` must order the rows of a key totally and agree with ``bucket``."""
+    keys, order = list(keys), list(order)
+    with_b = rows.withColumn(_B, bucket)
+    end = 0 if inclusive else -1
+    inside = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    local = with_b.withColumn("_ord_local", F.last(value, ignorenulls=True).over(inside))
 
     filled = F.col(value).isNotNull()
-    summary = with_b.groupBy(*keys, b).agg(F.max_by(F.when(filled, F.col(value)), F.when(filled, F.col(order))).alias("_asof_last"))
-    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(*keys, b, F.last("_asof_last", ignorenulls=True).over(earlier).alias("_asof_carried"))
+    summary = with_b.groupBy(*keys, _B).agg(
+        F.max_by(F.when(filled, F.col(value)), F.when(filled, F.struct(*order))).alias("_ord_last")
+    )
+    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*keys, _B, F.last("_ord_last", ignorenulls=True).over(earlier).alias("_ord_carried"))
 
     return (
-        local.join(carried, [*keys, b], "left")
-        .withColumn(out, F.coalesce(F.col("_asof_local"), F.col("_asof_carried")))
-        .drop(b, "_asof_local", "_asof_carried")
+        local.join(carried, [*keys, _B], "left")
+        .withColumn(out, F.coalesce(F.col("_ord_local"), F.col("_ord_carried")))
+        .drop(_B, "_ord_local", "_ord_carried")
+    )
+
+
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, bucket: Column
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over this row and all earlier rows of the same ``keys``."""
+    keys, order = list(keys), list(order)
+    with_b = rows.withColumn(_B, bucket)
+    inside = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = with_b.withColumn("_ord_local", F.sum(value).over(inside))
+    summary = with_b.groupBy(*keys, _B).agg(F.sum(value).alias("_ord_sum"))
+    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*keys, _B, F.coalesce(F.sum("_ord_sum").over(earlier), F.lit(0)).alias("_ord_carried"))
+    return (
+        local.join(carried, [*keys, _B], "left")
+        .withColumn(out, F.col("_ord_local") + F.col("_ord_carried"))
+        .drop(_B, "_ord_local", "_ord_carried")
     )

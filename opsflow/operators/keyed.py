@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.functions.asof import last_before
+from opsflow.functions.asof import last_before, seq_bucket
 from opsflow.functions.columns import variant_text
 
 WRITE_METHODS = ("POST", "PUT")
 
 
-
 def parsed_requests(requests: DataFrame) -> DataFrame:
     """Requests with the write key and data, the read key, and the status each request gets without
     looking at the table (GET hits are decided by :func:`kv_lookup`)."""
@@ -70,7 +69,7 @@ def kv_lookup(requests: DataFrame, app: str = "", stage: str = "", version: str
         "http_method",
         "status",
     )
-    answered = last_before(events, ["_key"], "seq", "write_data", "_current")
+    answered = last_before(events, ["_key"], ["seq"], "write_data", "_current", seq_bucket("seq"))
     gets = answered.where(F.col("http_method") == "GET")
     suffix = f", from App Name:{app} Stage:{stage} Version:{version}" if app else ""
     status = F.when(F.col("status") == 400, F.lit(400)).when(F.col("_current").isNull(), F.lit(404)).otherwise(F.lit(200))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -54,3 +54,23 @@ def ensure_utc(spark: SparkSession) -> None:
     """All time formatting and epoch arithmetic in the jobs assume a UTC session."""
     if spark.conf.get("spark.sql.session.timeZone") != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used between the stages of long pipelines: it cuts the plan's lineage (so plans stay small and a
+    lost executor does not replay everything before it) and lets later stages reuse the result.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions to Python workers by value, so grouped pandas functions defined in
+    it run even where the package is not installed on the executors."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
