@@ -2,21 +2,24 @@
 
 Layout of a ledger folder (all Parquet, written by Spark so any shared file system works):
 
-* ``files/batch=<n>``   - the files a run took in, with date, reject reason and currency.
-* ``rejects/batch=<n>`` - the quarantined lines of those files, with the reason.
-* ``ledger/batch=<n>/report_date=<d>`` - the whole content of each date the run changed.
-* ``dates/batch=<n>``   - which dates the run rewrote, and whether each is still retained.
-* ``export/batch=<n>``  - one nested JSON document per tag, plus ``export_meta``, the metadata block.
-* ``runs/batch=<n>``    - the run summary; written last, it commits the batch.
-
-A reader takes, for each date, the newest committed batch that wrote it. A batch that stopped before
-its summary was written is ignored, and a replayed file changes nothing because every (tag, date)
-group keeps the breakdown of its latest delivered file. A rerun skips files already committed.
+* ``files/``   - the files a run took in, with date, reject reason and currency.
+* ``rejects/`` - the quarantined lines of those files, with the reason.
+* ``ledger/``  - the whole content of each date the run changed (partitioned by report_date).
+* ``dates/``   - which dates the run rewrote, and whether each is still retained.
+* ``export/``  - one nested JSON document per tag, plus ``export_meta``, the metadata block.
+* ``runs/``    - the run summary; written last, it commits the run.
+
+Every folder is partitioned by ``batch`` (the run number) and ``attempt`` (a fresh id per try), so
+a run that stops half-way and is tried again never mixes with or deletes the earlier try's files.
+A reader only looks at (batch, attempt) pairs that have a summary, and takes, for each date, the
+newest committed batch that wrote it. A replayed file changes nothing because every (tag, date)
+group keeps the breakdown of its latest delivered file, and a rerun skips files already committed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -47,39 +50,40 @@ def committed_runs(spark: SparkSession, state_dir: str) -> DataFrame:
         spark,
         f"{state_dir}/runs",
         "files_accepted long, files_rejected long, tags_updated long, entries_pruned long, tags_emptied long, "
-        "currency_code string, last_report_date date, batch int",
+        "currency_code string, last_report_date date, batch int, attempt string",
     )
 
 
 def current_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
     """The ledger as of the last committed run, with each group's source file."""
-    runs = committed_runs(spark, state_dir).select("batch")
-    dates = _read(spark, f"{state_dir}/dates", "report_date date, live boolean, batch int")
+    runs = committed_runs(spark, state_dir).select("batch", "attempt")
+    dates = _read(spark, f"{state_dir}/dates", "report_date date, live boolean, batch int, attempt string")
     latest = (
-        dates.join(runs, "batch", "left_semi")
+        dates.join(F.broadcast(runs), ["batch", "attempt"], "left_semi")
         .groupBy("report_date")
-        .agg(F.max_by("live", "batch").alias("live"), F.max("batch").alias("batch"))
-        .where("live")
-        .select("report_date", "batch")
+        .agg(F.max_by(F.struct("live", "attempt"), "batch").alias("_l"), F.max("batch").alias("batch"))
+        .where("_l.live")
+        .select("report_date", "batch", F.col("_l.attempt").alias("attempt"))
     )
     store = _read(
         spark,
         f"{state_dir}/ledger",
         "tag string, product string, usage_type string, cost decimal(38,18), delivered_at timestamp, "
-        "object_key string, batch int, report_date date",
+        "object_key string, batch int, attempt string, report_date date",
     )
     # One row per live date: a small table, bounded by the dates the ledger holds.
-    return store.join(F.broadcast(latest), ["report_date", "batch"], "left_semi").select(*_LEDGER_STORE)
+    return store.join(F.broadcast(latest), ["report_date", "batch", "attempt"], "left_semi").select(*_LEDGER_STORE)
 
 
 def committed_files(spark: SparkSession, state_dir: str) -> DataFrame:
-    runs = committed_runs(spark, state_dir).select("batch")
+    runs = committed_runs(spark, state_dir).select("batch", "attempt")
     files = _read(
         spark,
         f"{state_dir}/files",
-        "object_key string, delivered_at timestamp, report_date date, reject_reason string, currency string, batch int",
+        "object_key string, delivered_at timestamp, report_date date, reject_reason string, currency string, "
+        "batch int, attempt string",
     )
-    return files.join(runs, "batch", "left_semi")
+    return files.join(F.broadcast(runs), ["batch", "attempt"], "left_semi")
 
 
 def run_ledger_job(
@@ -98,6 +102,10 @@ def run_ledger_job(
     last = runs.agg(F.max("batch").alias("b"), F.min_by("currency_code", "batch").alias("c")).first()
     batch = (last["b"] or 0) + 1
     first_currency = last["c"]
+    attempt = uuid.uuid4().hex
+
+    def tagged(df: DataFrame) -> DataFrame:
+        return df.withColumn("batch", F.lit(batch)).withColumn("attempt", F.lit(attempt))
 
     new_lines = lines.join(committed_files(spark, state_dir).select("object_key"), "object_key", "left_anti")
     new_lines = new_lines.persist(StorageLevel.MEMORY_AND_DISK)
@@ -105,11 +113,11 @@ def run_ledger_job(
         catalog = C.file_catalog(new_lines)
         currencies = C.cost_currency(new_lines)
         files = catalog.join(currencies, "object_key", "left")
-        files.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(f"{state_dir}/files")
+        tagged(files).write.mode("append").partitionBy("batch", "attempt").parquet(f"{state_dir}/files")
 
-        C.cost_scan_rejects(new_lines).withColumn("batch", F.lit(batch)).write.mode("append").partitionBy(
-            "batch"
-        ).parquet(f"{state_dir}/rejects")
+        tagged(C.cost_scan_rejects(new_lines)).write.mode("append").partitionBy("batch", "attempt").parquet(
+            f"{state_dir}/rejects"
+        )
 
         updates = C.ledger_updates(new_lines)
         merged = C.ledger_merge(current_ledger(spark, state_dir), updates).persist(StorageLevel.MEMORY_AND_DISK)
@@ -119,17 +127,12 @@ def run_ledger_job(
         touched = changed.unionByName(expired).distinct()
 
         retained = C.ledger_retain(merged, as_of, days)
-        (
-            retained.join(changed, "report_date", "left_semi")
-            .select(*_LEDGER_STORE)
-            .withColumn("batch", F.lit(batch))
-            .write.mode("append")
-            .partitionBy("batch", "report_date")
-            .parquet(f"{state_dir}/ledger")
-        )
-        touched.select(
-            "report_date", (F.col("report_date") >= F.lit(cutoff)).alias("live"), F.lit(batch).alias("batch")
-        ).write.mode("append").partitionBy("batch").parquet(f"{state_dir}/dates")
+        tagged(retained.join(changed, "report_date", "left_semi").select(*_LEDGER_STORE)).write.mode(
+            "append"
+        ).partitionBy("batch", "attempt", "report_date").parquet(f"{state_dir}/ledger")
+        tagged(touched.select("report_date", (F.col("report_date") >= F.lit(cutoff)).alias("live"))).write.mode(
+            "append"
+        ).partitionBy("batch", "attempt").parquet(f"{state_dir}/dates")
 
         summary = C.ledger_run_summary(catalog, currencies, merged, as_of, days)
         if first_currency is not None:
@@ -137,22 +140,18 @@ def run_ledger_job(
         summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
 
         export = C.ledger_export(retained)
-        export.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(
-            f"{state_dir}/export"
+        tagged(export).write.mode("append").partitionBy("batch", "attempt").parquet(f"{state_dir}/export")
+        tagged(C.ledger_metadata(summary, tag_key, days)).write.mode("append").partitionBy("batch", "attempt").json(
+            f"{state_dir}/export_meta"
         )
-        C.ledger_metadata(summary, tag_key, days).withColumn("batch", F.lit(batch)).write.mode(
-            "append"
-        ).partitionBy("batch").json(f"{state_dir}/export_meta")
 
-        # The summary commits the batch.
-        summary.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(
-            f"{state_dir}/runs"
-        )
+        # The summary commits the run.
+        tagged(summary).write.mode("append").partitionBy("batch", "attempt").parquet(f"{state_dir}/runs")
         merged.unpersist()
         summary.unpersist()
     finally:
         new_lines.unpersist()
-    return committed_runs(spark, state_dir).where(F.col("batch") == batch)
+    return committed_runs(spark, state_dir).where((F.col("batch") == batch) & (F.col("attempt") == attempt))
 
 
 def read_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
