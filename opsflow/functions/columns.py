@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -23,6 +23,18 @@ def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def evaluate_once(df: DataFrame, **cols: Column) -> DataFrame:
+    """``df`` with the given columns added, each evaluated exactly once per row.
+
+    Catalyst copies a projected expression into every filter it pushes below the projection, so a
+    JSON parse or a long rule chain that later filters refer to would run again for each reference
+    (and can outgrow the 64 KB limit of a generated method). Columns produced by a generator are not
+    copied: filters on them stay above it. A one-element ``inline`` is such a generator; it adds no
+    shuffle and no extra pass over the data.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space, newlines and tabs included (``trim`` only drops spaces)."""
     return F.regexp_replace(col_(c), r"^\s+|\s+$", "")

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsflow.functions.columns import MONEY, blank_to, decimal_or_null, is_decimal_text
+from opsflow.functions.columns import MONEY, blank_to, decimal_or_null, evaluate_once, is_decimal_text
 
 # A report key carries its date as 8 digits, 'T', 6 digits, 'Z'; only the first such segment counts.
 DATE_SEGMENT = r"([0-9]{8})T[0-9]{6}Z"
@@ -396,7 +396,8 @@ def ledger_metadata(summary: DataFrame, tag_key: str, days: object, updated_at:
 def cost_arrivals(envelopes: DataFrame, default_bucket: str = "default-bucket") -> DataFrame:
     """Files to load from relay envelopes: storage notifications (URL-encoded keys) and direct
     requests (``object_key``, not decoded). Every other shape, broken JSON included, is rejected."""
-    v = F.try_parse_json("body")
+    envelopes = evaluate_once(envelopes, _v=F.try_parse_json("body"))
+    v = F.col("_v")
     rec = F.try_variant_get(v, "$.Records[0]", "map<string,variant>")
     top = F.try_variant_get(v, "$", "map<string,variant>")
     is_s3 = F.coalesce(F.array_contains(F.map_keys(rec), "s3"), F.lit(False))

@@ -16,7 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.functions.columns import variant_text, epoch_seconds, json_quote, last_part, micros_text, url_decode_or_raw
+from opsflow.functions.columns import (
+    epoch_seconds,
+    evaluate_once,
+    json_quote,
+    last_part,
+    micros_text,
+    url_decode_or_raw,
+    variant_text,
+)
 
 # Setting prefixes of the delivery targets and the kind each stands for.
 DELIVERY_TARGETS = {
@@ -50,7 +58,8 @@ def _has(keys: Column, name: str) -> Column:
 
 
 def with_variant(envelopes: DataFrame) -> DataFrame:
-    return envelopes.withColumn("_v", F.try_parse_json("body"))
+    """Envelopes with their body parsed into a VARIANT ``_v``, once per row."""
+    return evaluate_once(envelopes, _v=F.try_parse_json("body"))
 
 
 def classify_column(v: Column, body: Column) -> Column:
@@ -87,7 +96,7 @@ def event_classify(envelopes: DataFrame) -> DataFrame:
 def classified(envelopes: DataFrame) -> DataFrame:
     """Envelopes with their parsed body and kind, for the later relay steps."""
     e = with_variant(envelopes)
-    return e.withColumn("kind", classify_column(F.col("_v"), F.col("body")))
+    return evaluate_once(e, kind=classify_column(F.col("_v"), F.col("body")))
 
 
 def storage_key(v: Column) -> tuple[Column, Column]:
@@ -109,8 +118,8 @@ def attach_objects(envelopes_classified: DataFrame, objects: DataFrame) -> DataF
     (case-sensitive) to be read: status text (valid UTF-8), bad_text, missing, or not_text.
     """
     bucket, key = storage_key(F.col("_v"))
-    s3 = envelopes_classified.where(F.col("kind") == "s3").select(
-        "seq", "received_at", bucket.alias("bucket"), key.alias("key")
+    s3 = evaluate_once(envelopes_classified.where(F.col("kind") == "s3"), bucket=bucket, key=key).select(
+        "seq", "received_at", "bucket", "key"
     )
     is_txt = F.coalesce(F.col("key").endswith(".txt"), F.lit(False))
     objs = dedupe_objects(objects.where(F.col("key").endswith(".txt"))).select(
@@ -132,8 +141,8 @@ def attach_objects(envelopes_classified: DataFrame, objects: DataFrame) -> DataF
         F.col("_found").isNotNull() & valid, F.col("_text")
     )
     size = F.when(is_txt, F.col("_bytes"))
-    return joined.select(
-        "seq", "received_at", "bucket", "key", status.alias("status"), size.alias("size"), message.alias("message")
+    return evaluate_once(joined, status=status, size=size, message=message).select(
+        "seq", "received_at", "bucket", "key", "status", "size", "message"
     )
 
 
@@ -142,14 +151,21 @@ def event_attach_object(envelopes_classified: DataFrame, objects: DataFrame) ->
     return attach_objects(envelopes_classified, objects).drop("received_at")
 
 
-def _api_message(v: Column, api_mode: str) -> Column:
-    """Message of an API request. Proxy mode reads the request body; other modes the event itself."""
+def proxy_body(v: Column) -> Column:
+    """The request body of an API proxy event, parsed: a text body is parsed as JSON (null when it
+    is not JSON), any other body is taken as it is."""
+    body_v = F.try_variant_get(v, "$.body", "variant")
+    body_is_text = F.schema_of_variant(body_v) == "STRING"
+    return F.when(body_is_text, F.try_parse_json(F.try_variant_get(v, "$.body", "string"))).otherwise(body_v)
+
+
+def _api_message(v: Column, parsed: Column, api_mode: str) -> Column:
+    """Message of an API request. Proxy mode reads the request body (``parsed`` is its
+    :func:`proxy_body`); other modes the event itself."""
     if api_mode.upper() != "PROXY":
         return F.coalesce(variant_text(v, "$.message"), F.to_json(v))
     body_v = F.try_variant_get(v, "$.body", "variant")
     body_s = F.try_variant_get(v, "$.body", "string")
-    body_is_text = F.schema_of_variant(body_v) == "STRING"
-    parsed = F.when(body_is_text, F.try_parse_json(body_s)).otherwise(body_v)
     parsed_obj = F.try_variant_get(parsed, "$", "map<string,variant>")
     has_msg = _has(_keys(parsed_obj), "message")
     return (
@@ -190,10 +206,13 @@ def event_extract(envelopes_classified: DataFrame, objects: DataFrame, api_mode:
         .when(kind == "elb", F.lit("HTTP request from ALB"))
         .when(kind == "ec2", F.coalesce(variant_text(v, "$.message"), F.lit("No message")))
         .when(kind == "lambda", variant_text(v, "$.message"))
-        .otherwise(_api_message(v, api_mode))
+        .otherwise(_api_message(v, F.col("_body"), api_mode))
     )
-    others = envelopes_classified.where(~kind.isin("invalid", "s3")).select(
-        "seq", "kind", source.alias("source"), message.alias("message"), "received_at"
+    rest = envelopes_classified.where(~kind.isin("invalid", "s3"))
+    is_proxy_api = (kind == "api") & F.lit(api_mode.upper() == "PROXY")
+    rest = evaluate_once(rest, _body=F.when(is_proxy_api, proxy_body(v)))
+    others = evaluate_once(rest, source=source, message=message).select(
+        "seq", "kind", "source", "message", "received_at"
     )
     s3 = attach_objects(envelopes_classified, objects).select(
         "seq",

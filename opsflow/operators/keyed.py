@@ -11,15 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.functions.asof import last_before, seq_bucket
-from opsflow.functions.columns import variant_text
+from opsflow.functions.columns import evaluate_once, variant_text
 
 WRITE_METHODS = ("POST", "PUT")
 
 
 def parsed_requests(requests: DataFrame) -> DataFrame:
     """Requests with the write key and data, the read key, and the status each request gets without
-    looking at the table (GET hits are decided by :func:`kv_lookup`)."""
-    v = F.try_parse_json("body")
+    looking at the table (GET hits are decided by :func:`kv_lookup`). Each body is parsed once."""
+    requests = evaluate_once(requests, _v=F.try_parse_json("body"))
+    v = F.col("_v")
     value = F.try_variant_get(v, "$.Value", "array<variant>")
     pair = F.coalesce(F.size(value) == 2, F.lit(False))
     key = F.when(pair, variant_text(v, "$.Value[0]"))
@@ -36,19 +37,14 @@ def parsed_requests(requests: DataFrame) -> DataFrame:
     read_key = F.when(has_params & has_id, id_param[0]["value"])
     read_status = F.when(~has_params | ~has_id, F.lit(400))
 
-    return requests.select(
-        "seq",
-        "received_at",
-        "http_method",
-        F.when(stored, key).alias("write_key"),
-        F.when(stored, data).alias("write_data"),
-        F.when(method == "GET", read_key).alias("read_key"),
-        F.when(is_write, write_status)
-        .when(method == "GET", read_status)
-        .otherwise(F.lit(400))
-        .cast("int")
-        .alias("status"),
-    )
+    status = F.when(is_write, write_status).when(method == "GET", read_status).otherwise(F.lit(400)).cast("int")
+    return evaluate_once(
+        requests,
+        write_key=F.when(stored, key),
+        write_data=F.when(stored, data),
+        read_key=F.when(method == "GET", read_key),
+        status=status,
+    ).select("seq", "received_at", "http_method", "write_key", "write_data", "read_key", "status")
 
 
 def kv_upsert(requests: DataFrame) -> DataFrame:
@@ -87,15 +83,16 @@ def kv_api_job(requests: DataFrame, app: str = "", stage: str = "", version: str
 
 def kv_patch(requests: DataFrame) -> DataFrame:
     """Items after every PATCH: each named attribute keeps its latest non-null value."""
-    v = F.try_parse_json("body")
+    v = F.col("_v")
     id_v = F.try_variant_get(v, "$.ID", "variant")
     is_text_id = F.schema_of_variant(id_v) == "STRING"
     item_id = F.when(is_text_id, F.try_variant_get(v, "$.ID", "string"))
-    patches = requests.where(F.col("http_method") == "PATCH").select(
-        "seq",
-        item_id.alias("id"),
-        variant_text(v, "$.IP").alias("ip"),
-        variant_text(v, "$.PingStatus").alias("ping_status"),
+    patch_rows = evaluate_once(requests.where(F.col("http_method") == "PATCH"), _v=F.try_parse_json("body"))
+    patches = evaluate_once(
+        patch_rows,
+        id=item_id,
+        ip=variant_text(v, "$.IP"),
+        ping_status=variant_text(v, "$.PingStatus"),
     ).where(F.col("id").isNotNull() & (F.col("id") != ""))
 
     def latest(c: str) -> Column:
