@@ -1,0 +1,19 @@
+"""Size checks before a side of a join is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# About 10 MB of narrow rows: the size Spark itself broadcasts without being asked.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The count stops after ``max_rows + 1`` rows, so checking a large table costs little. Above the
+    bound the join is left to the planner (a shuffle join, with adaptive execution splitting skew).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -25,6 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsflow.functions.sizing import broadcast_if_small
 from opsflow.operators import cost as C
 
 DEFAULT_TAG_KEY = "resourceTags/user:Name"
@@ -59,7 +60,7 @@ def current_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
     runs = committed_runs(spark, state_dir).select("batch", "attempt")
     dates = _read(spark, f"{state_dir}/dates", "report_date date, live boolean, batch int, attempt string")
     latest = (
-        dates.join(F.broadcast(runs), ["batch", "attempt"], "left_semi")
+        dates.join(broadcast_if_small(runs), ["batch", "attempt"], "left_semi")
         .groupBy("report_date")
         .agg(F.max_by(F.struct("live", "attempt"), "batch").alias("_l"), F.max("batch").alias("batch"))
         .where("_l.live")
@@ -71,8 +72,8 @@ def current_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
         "tag string, product string, usage_type string, cost decimal(38,18), delivered_at timestamp, "
         "object_key string, batch int, attempt string, report_date date",
     )
-    # One row per live date: a small table, bounded by the dates the ledger holds.
-    return store.join(F.broadcast(latest), ["report_date", "batch", "attempt"], "left_semi").select(*_LEDGER_STORE)
+    # One row per live date: bounded by the dates the ledger retains.
+    return store.join(broadcast_if_small(latest), ["report_date", "batch", "attempt"], "left_semi").select(*_LEDGER_STORE)
 
 
 def committed_files(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def committed_files(spark: SparkSession, state_dir: str) -> DataFrame:
         "object_key string, delivered_at timestamp, report_date date, reject_reason string, currency string, "
         "batch int, attempt string",
     )
-    return files.join(F.broadcast(runs), ["batch", "attempt"], "left_semi")
+    return files.join(broadcast_if_small(runs), ["batch", "attempt"], "left_semi")
 
 
 def run_ledger_job(
@@ -107,7 +108,8 @@ def run_ledger_job(
     def tagged(df: DataFrame) -> DataFrame:
         return df.withColumn("batch", F.lit(batch)).withColumn("attempt", F.lit(attempt))
 
-    new_lines = lines.join(committed_files(spark, state_dir).select("object_key"), "object_key", "left_anti")
+    done = broadcast_if_small(committed_files(spark, state_dir).select("object_key"))
+    new_lines = lines.join(done, "object_key", "left_anti")
     new_lines = new_lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         catalog = C.file_catalog(new_lines)
