@@ -159,3 +159,19 @@ def run_ledger_job(
 def read_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
     """The committed ledger in its public shape."""
     return current_ledger(spark, state_dir).select(*C.LEDGER_COLUMNS)
+
+
+def run_ledger_job_on_files(
+    spark: SparkSession,
+    reports_root: str,
+    state_dir: str,
+    as_of: dt.date | str,
+    days: object = C.DEFAULT_RETENTION_DAYS,
+    tag_key: str = DEFAULT_TAG_KEY,
+) -> DataFrame:
+    """The billing job over the report files (plain or gzip CSV) under ``reports_root``, read by
+    header name; files already committed to the ledger are skipped."""
+    from opsflow.sources.billing_files import read_report_files
+
+    lines = read_report_files(spark, reports_root, tag_header=tag_key)
+    return run_ledger_job(spark, lines, state_dir, as_of, days, tag_key)
