@@ -108,9 +108,14 @@ def deploy_summary(states: DataFrame, domains: DataFrame, pages: DataFrame) -> D
     )
 
 
-def deploy_report(states: DataFrame, domains: DataFrame, pages: DataFrame) -> DataFrame:
-    """One ordered text report per pipeline: (pipeline_name, file_name, subject, body)."""
-    summary = deploy_summary(states, domains, pages)
+def deploy_report(
+    states: DataFrame, domains: DataFrame, pages: DataFrame, summary: DataFrame | None = None
+) -> DataFrame:
+    """One ordered text report per pipeline: (pipeline_name, file_name, subject, body).
+
+    ``summary`` is :func:`deploy_summary` of the same inputs when it is already at hand."""
+    if summary is None:
+        summary = deploy_summary(states, domains, pages)
     cap = latest_captures(states)
     lines = deploy_actions(cap).select(
         "pipeline_name",
