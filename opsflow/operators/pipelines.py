@@ -15,10 +15,19 @@ PAGE_MARKER = "<html>"
 PREVIEW_CHARS = 1000
 
 
+def distinct_captures(states: DataFrame) -> DataFrame:
+    """One row per (pipeline_name, captured_at): copies count once, and two captures of a pipeline
+    at the same time keep the higher version. A partial aggregate, so no capture time is hot."""
+    best = states.groupBy("pipeline_name", "captured_at").agg(
+        F.max_by(F.struct(*states.columns), "pipeline_version").alias("_c")
+    )
+    return best.select("_c.*")
+
+
 def deploy_actions(states: DataFrame) -> DataFrame:
     """One row per action in stage and action order; a stage without actions gives one row with a
     null action position. Missing names and statuses read 'N/A'."""
-    stages = states.select(
+    stages = distinct_captures(states).select(
         "pipeline_name", "captured_at", F.posexplode("stage_states").alias("_sp", "s")
     )
     actions = stages.select(
@@ -46,7 +55,7 @@ def deploy_status(states: DataFrame) -> DataFrame:
     status = F.coalesce(F.try_element_at(ran, F.lit(-1))["latest_execution"]["status"], F.lit(NA))
     both = F.col("created").isNotNull() & F.col("updated").isNotNull()
     secs = F.expr("(unix_micros(updated) - unix_micros(created)) div 1000000")
-    return states.select(
+    return distinct_captures(states).select(
         "pipeline_name",
         "captured_at",
         status.alias("status"),
@@ -71,7 +80,7 @@ def latest_captures(states: DataFrame) -> DataFrame:
     best = states.groupBy("pipeline_name").agg(
         F.max(F.struct("captured_at", "pipeline_version")).alias("_b")
     )
-    return states.join(
+    return distinct_captures(states).join(
         best.select("pipeline_name", F.col("_b.captured_at").alias("captured_at"), F.col("_b.pipeline_version").alias("pipeline_version")),
         ["pipeline_name", "captured_at", "pipeline_version"],
         "left_semi",
