@@ -16,9 +16,10 @@ from opsflow.operators.logs import LATEST_FIELDS, SUMMARY_MARKER, _summary_colum
 
 
 def latest_state(lines: DataFrame) -> DataFrame:
-    """The per-run aggregate, usable on a stream or a table."""
+    """The per-run aggregate, usable on a stream or a table. A line delivered twice counts once
+    (on a stream this keeps one state entry per line seen, as run logs carry no event time)."""
     is_summary = F.col("line").contains(SUMMARY_MARKER)
-    parsed = lines.select("run_id", "line_no", is_summary.alias("_s"), *_summary_columns(F.col("line")))
+    parsed = lines.dropDuplicates(["run_id", "line_no"]).select("run_id", "line_no", is_summary.alias("_s"), *_summary_columns(F.col("line")))
     latest = F.max_by(F.struct(*LATEST_FIELDS), F.when(F.col("_s"), F.col("line_no")))
     agg = parsed.groupBy("run_id").agg(latest.alias("_l"), F.count("*").alias("_n"))
     has = F.col("_l").isNotNull()
