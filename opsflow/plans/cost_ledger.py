@@ -121,7 +121,8 @@ def run_ledger_job(
             f"{state_dir}/rejects"
         )
 
-        updates = C.ledger_updates(new_lines)
+        # Aggregated per file, date and dimensions: far smaller than the lines, and used three times.
+        updates = C.ledger_updates(new_lines).persist(StorageLevel.MEMORY_AND_DISK)
         merged = C.ledger_merge(current_ledger(spark, state_dir), updates).persist(StorageLevel.MEMORY_AND_DISK)
         cutoff = C.retention_cutoff(as_of, days)
         changed = updates.select("report_date").distinct()
@@ -129,9 +130,11 @@ def run_ledger_job(
         touched = changed.unionByName(expired).distinct()
 
         retained = C.ledger_retain(merged, as_of, days)
-        tagged(retained.join(changed, "report_date", "left_semi").select(*_LEDGER_STORE)).write.mode(
-            "append"
-        ).partitionBy("batch", "attempt", "report_date").parquet(f"{state_dir}/ledger")
+        # One file per changed date: a date holds aggregated ledger rows, not billing lines.
+        rewritten = retained.join(changed, "report_date", "left_semi").select(*_LEDGER_STORE).repartition("report_date")
+        tagged(rewritten).write.mode("append").partitionBy("batch", "attempt", "report_date").parquet(
+            f"{state_dir}/ledger"
+        )
         tagged(touched.select("report_date", (F.col("report_date") >= F.lit(cutoff)).alias("live"))).write.mode(
             "append"
         ).partitionBy("batch", "attempt").parquet(f"{state_dir}/dates")
@@ -150,6 +153,7 @@ def run_ledger_job(
         # The summary commits the run.
         tagged(summary).write.mode("append").partitionBy("batch", "attempt").parquet(f"{state_dir}/runs")
         merged.unpersist()
+        updates.unpersist()
         summary.unpersist()
     finally:
         new_lines.unpersist()
