@@ -35,16 +35,23 @@ PERCENTILE_ACCURACY = 10_000
 ERROR_MARKERS = ("ERROR", "Traceback")
 
 
+def _groups(line: Column, rx: str, n: int) -> Column:
+    """The ``n`` groups of the first match of ``rx`` as an array, found with one extraction and one
+    rewrite instead of one regex evaluation per group."""
+    joined = "\u0001".join(f"${i}" for i in range(1, n + 1))
+    return F.split(F.regexp_replace(F.regexp_extract(line, rx, 0), rx, joined), "\u0001")
+
+
 def _summary_columns(line: Column) -> list[Column]:
+    """Typed metrics of a summariser line. Only lines holding the summariser marker reach a regex."""
+    is_summary = line.contains(SUMMARY_MARKER)
     kind = F.when(line.contains("summary ="), F.lit("final")).when(line.contains("summary +"), F.lit("incremental"))
-    final = line.rlike(FINAL_RX) & (kind == "final")
-    incr = line.rlike(INCREMENTAL_RX) & (kind == "incremental")
+    final = is_summary & (kind == "final") & line.rlike(FINAL_RX)
+    incr = is_summary & (kind == "incremental") & line.rlike(INCREMENTAL_RX)
+    groups = F.when(final, _groups(line, FINAL_RX, 10)).when(incr, _groups(line, INCREMENTAL_RX, 13))
 
     def grp(i: int) -> Column:
-        return F.when(final, F.regexp_extract(line, FINAL_RX, i)).when(incr, F.regexp_extract(line, INCREMENTAL_RX, i))
-
-    def incr_grp(i: int) -> Column:
-        return F.when(incr, F.regexp_extract(line, INCREMENTAL_RX, i))
+        return F.try_element_at(groups, F.lit(i))
 
     seconds = grp(2).cast("long") * 3600 + grp(3).cast("long") * 60 + grp(4).cast("long")
     return [
@@ -58,9 +65,9 @@ def _summary_columns(line: Column) -> list[Column]:
         grp(8).cast("long").alias("max_ms"),
         grp(9).cast("long").alias("errors"),
         grp(10).cast("double").alias("error_pct"),
-        F.when(final, F.lit(0)).otherwise(incr_grp(11)).cast("long").alias("active"),
-        incr_grp(12).cast("long").alias("started"),
-        incr_grp(13).cast("long").alias("finished"),
+        F.when(final, F.lit(0)).when(incr, grp(11)).cast("long").alias("active"),
+        F.when(incr, grp(12)).cast("long").alias("started"),
+        F.when(incr, grp(13)).cast("long").alias("finished"),
     ]
 
 
