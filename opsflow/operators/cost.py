@@ -36,9 +36,13 @@ LEDGER_KEY = ["tag", "report_date"]
 LEDGER_COLUMNS = ["tag", "report_date", "product", "usage_type", "cost"]
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """A line repeated verbatim counts once; (object_key, line_no) identifies a line."""
-    return lines.dropDuplicates(["object_key", "line_no"])
+def distinct_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of every line, a line repeated verbatim counted once.
+
+    (object_key, line_no) identifies a line and its copies are equal in every column, so a plain
+    ``distinct`` over the columns a step needs drops them: a hash aggregate that combines copies
+    map-side, where keeping the first row per key would sort every line."""
+    return lines.select("object_key", "line_no", *[c for c in columns if c not in ("object_key", "line_no")]).distinct()
 
 
 def report_date_of(key: Column | str) -> tuple[Column, Column]:
@@ -68,6 +72,9 @@ def file_catalog(lines: DataFrame) -> DataFrame:
     )
 
 
+_RAW_DIMENSIONS = ["tag_name", "product_code", "usage_type"]
+
+
 def _dimensions() -> list[Column]:
     return [
         blank_to("tag_name", UNTAGGED).alias("tag"),
@@ -83,7 +90,7 @@ def cost_clean(lines: DataFrame) -> DataFrame:
     Dimensions are kept verbatim: no trimming, case and Unicode kept.
     """
     return (
-        distinct_lines(lines)
+        distinct_lines(lines, _RAW_DIMENSIONS + ["unblended_cost"])
         .select("object_key", "line_no", *_dimensions(), decimal_or_null("unblended_cost").alias("cost"))
         .where(F.col("cost").isNotNull() & (F.col("cost") != 0))
     )
@@ -93,7 +100,7 @@ def dated_clean(lines: DataFrame) -> DataFrame:
     """Clean lines of dated files, each carrying its file's date and delivery time."""
     date, _ = report_date_of("object_key")
     return (
-        distinct_lines(lines)
+        distinct_lines(lines, _RAW_DIMENSIONS + ["unblended_cost", "delivered_at"])
         .select(
             "object_key",
             "line_no",
@@ -169,7 +176,7 @@ def cost_scan_rejects(lines: DataFrame) -> DataFrame:
         .when(value == 0, F.lit("zero_cost"))
     )
     return (
-        distinct_lines(lines)
+        distinct_lines(lines, ["unblended_cost"])
         .select("object_key", "line_no", line_reason.alias("reason"), raw.alias("raw_cost"))
         .where(F.col("reason").isNotNull())
     )
