@@ -79,7 +79,8 @@ SUMMARY_FIELDS = [
 
 def loadtest_summaries(lines: DataFrame) -> DataFrame:
     """One typed row per summariser line; a line that does not parse keeps its type, metrics null."""
-    s = lines.dropDuplicates(["run_id", "line_no"]).where(F.col("line").contains(SUMMARY_MARKER))
+    # Copies of a line are equal in every column: filter first, then a hash distinct drops them.
+    s = lines.where(F.col("line").contains(SUMMARY_MARKER)).select("run_id", "line_no", "line").distinct()
     return s.select("run_id", "line_no", *_summary_columns(F.col("line")))
 
 
@@ -89,9 +90,12 @@ LATEST_FIELDS = ["line_no", "type", "samples", "seconds", "throughput", "avg_ms"
 def loadtest_latest(lines: DataFrame) -> DataFrame:
     """Each run's summary line with the highest line number (no fallback when it is malformed), or a
     'waiting' row with the run's line count when it has none yet. One aggregate per run."""
-    d = lines.dropDuplicates(["run_id", "line_no"])
     is_summary = F.col("line").contains(SUMMARY_MARKER)
-    parsed = d.select("run_id", "line_no", is_summary.alias("_s"), *_summary_columns(F.col("line")))
+    # Parsed before copies are dropped (a copy parses the same), so only metrics are shuffled.
+    fields = [c for c in _summary_columns(F.col("line"))]
+    parsed = lines.select("run_id", "line_no", is_summary.alias("_s"), *fields).select(
+        "run_id", "line_no", "_s", *[c for c in LATEST_FIELDS if c != "line_no"]
+    ).distinct()
     latest = F.max_by(F.struct(*LATEST_FIELDS), F.when(F.col("_s"), F.col("line_no")))
     agg = parsed.groupBy("run_id").agg(latest.alias("_l"), F.count("*").alias("_n"))
     has = F.col("_l").isNotNull()
@@ -148,11 +152,8 @@ def log_harvest(logs: DataFrame, groups: Sequence[str], since_ms: int, terms: Se
     cond = F.col("log_group").isin(*groups) & (F.col("ts_ms") >= F.lit(since_ms))
     for t in terms:
         cond = cond & F.col("message").contains(t)
-    return (
-        logs.where(cond)
-        .dropDuplicates(["log_group", "event_id"])
-        .select("log_group", "event_id", "log_stream", "ts_ms", "message")
-    )
+    # Copies of an event are equal in every column, so a hash distinct drops them.
+    return logs.where(cond).select("log_group", "event_id", "log_stream", "ts_ms", "message").distinct()
 
 
 def is_error(message: Column) -> Column:
@@ -168,7 +169,11 @@ def event_time(ts_ms: str = "ts_ms") -> Column:
 
 def log_error_counts(logs: DataFrame) -> DataFrame:
     """Events and error events per log group and UTC hour; an event exported twice counts once."""
-    d = logs.dropDuplicates(["event_id"])
-    return d.groupBy("log_group", F.date_trunc("hour", event_time()).alias("hour")).agg(
-        F.count("*").alias("events"), F.count_if(is_error(F.col("message"))).alias("errors")
+    # Copies of an event are equal in every column: reduce each event to what is counted, then a
+    # hash distinct drops the copies without shuffling message text.
+    d = logs.select(
+        "event_id", "log_group", F.date_trunc("hour", event_time()).alias("hour"), is_error(F.col("message")).alias("_err")
+    ).distinct()
+    return d.groupBy("log_group", "hour").agg(
+        F.count("*").alias("events"), F.count_if("_err").alias("errors")
     ).select("log_group", "hour", F.col("events").cast("long"), F.col("errors").cast("long"))
