@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsflow.llm import mixing, near_duplicates, packing, privacy, quality, secrets, sharding, urls, vectors
+from opsflow.llm import mixing, near_duplicates, packing, privacy, quality, repeated_text, secrets, sharding, urls, vectors
 from opsflow.llm.text import count_kind, spans_text, utf8_size, word_count
 from opsflow.sources.tables import read_table
 
@@ -83,3 +83,9 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: known shapes and random-looking tokens."""
     found = secrets.scan_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", *_span_digest(F.col("secrets"), ["assign", "access", "hex"]))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once all passages of 200 bytes that occur twice are removed."""
+    found = repeated_text.remove_repeated(read_table(spark, tables_dir, "documents"), with_text=False)
+    return found.withColumnRenamed("id", "doc_id")
