@@ -145,18 +145,21 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _send(batches: Iterator[pa.RecordBatch], keys_of: Callable[[dict], _Sorted], bits: int, width: int) -> Iterator[pa.RecordBatch]:
-    """For each chunk and bucket, the chunk's keys without the bits that the bucket stands for."""
+    """For each chunk and bucket, the chunk's keys without the bits that the bucket stands for.
+
+    All first bytes come first, then all second ones and so on: the keys are sorted, so these shrink well.
+    """
     for row in _rows(batches):
         found = keys_of(row)
         data = (found.keys << np.uint64(bits)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :width]
         filled = np.flatnonzero(np.diff(found.cuts))
-        parts = [data[found.cuts[b] : found.cuts[b + 1]].tobytes() for b in filled]
+        parts = [data[found.cuts[b] : found.cuts[b + 1]].T.tobytes() for b in filled]
         yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array([row["chunk"]] * len(filled), pa.int64()), pa.array(parts, pa.binary())], ["bucket", "chunk", "keys"])
 
 
 def _answer(table: pa.Table, width: int) -> pa.Table:
     """Sort a bucket and tell each chunk which of its keys another chunk has too."""
-    parts = [np.frombuffer(x, np.uint8).reshape(-1, width) for x in table["keys"].to_pylist()]
+    parts = [np.frombuffer(x, np.uint8).reshape(width, -1).T for x in table["keys"].to_pylist()]
     padded = np.zeros((sum(map(len, parts)), 8), np.uint8)
     padded[:, :width] = np.concatenate(parts)
     keys = padded.view(">u8").ravel().astype(np.uint64)
