@@ -55,18 +55,24 @@ def _compare(table: pa.Table, linked: Linked) -> pa.Table:
     return pa.table({"node": node, "links": hit.astype(np.int64) @ weight, "root": root})
 
 
-def count_links(members: DataFrame, linked: Linked, block_size: int) -> DataFrame:
-    """(node, links, component) from members (component, node, weight, item) of candidate groups.
+def split_groups(groups: DataFrame, block_size: int) -> DataFrame:
+    """The groups (node, component) as pieces of work (component, i, j): blocks i and j of a group meet there.
+
+    A node lies in one ``block`` and has a row for each block that its own one meets. Items are joined to these
+    narrow rows afterwards, so that a large group is spread out before anything heavy is moved.
+    """
+    sizes = groups.groupBy(F.col("component").alias("whole")).agg(F.ceil(F.count("*") / block_size).cast("long").alias("blocks"))
+    placed = groups.join(sizes, F.col("component") == F.col("whole")).withColumn("block", F.pmod(F.xxhash64(F.col("node")), F.col("blocks")))
+    work = placed.select("component", "node", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    return work.select("component", "node", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+
+
+def count_links(work: DataFrame, linked: Linked) -> DataFrame:
+    """(node, links, component) from pieces of work with the node's ``weight`` and ``item`` added.
 
     ``links`` is the weight of all nodes linked to the node, and ``component`` the least node reachable by
-    links. Members may repeat. Nodes are 64-bit hashes.
+    links. Rows may repeat. Nodes are 64-bit hashes.
     """
-    sizes = members.groupBy(F.col("component").alias("whole")).agg(F.ceil(F.count("*") / block_size).cast("long").alias("blocks"))
-    block = F.pmod(F.xxhash64(F.col("node")), F.col("blocks"))
-    placed = members.join(sizes, F.col("component") == F.col("whole")).withColumn("block", block)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    work = placed.select("component", "node", "weight", "item", "block", other.alias("other"))
-    work = work.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("other")
     found = materialize(work.groupBy("component", "i", "j").applyInArrow(lambda t: _compare(t, linked), "node long, links long, root long"))
     reached = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

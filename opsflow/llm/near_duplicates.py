@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.llm.links import candidate_groups, count_links, name_groups
+from opsflow.llm.links import candidate_groups, count_links, name_groups, split_groups
 from opsflow.llm.shingles import mix, shingle_chunks
 from opsflow.session import materialize, ship_by_value
 
@@ -95,11 +95,11 @@ def near_duplicates(
     signed = materialize(signed.select("id", F.when(F.size("bands") > 0, F.col("hash")).alias("node"), "bands"))
     texts = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("weight"), F.first("bands").alias("bands"))
     buckets = texts.select("node", F.explode("bands").alias("bucket"), F.lit(True).alias("is_home"))
-    groups = candidate_groups(buckets)
+    groups = split_groups(candidate_groups(buckets), BLOCK_DOCS)
     chosen = groups.join(texts.select(F.col("node").alias("n"), F.col("id").alias("one_id"), "weight"), F.col("node") == F.col("n"))
     items = docs.select(F.col(id_col).alias("item_id"), text.alias("item"), F.xxhash64(text).alias("hash"))
-    members = chosen.join(items, (F.col("node") == F.col("hash")) & F.col("one_id").eqNullSafe(F.col("item_id"))).select("component", "node", "weight", "item")
-    links = count_links(members, lambda item: _alike(item, similarity, words), BLOCK_DOCS)
+    members = chosen.join(items, (F.col("node") == F.col("hash")) & F.col("one_id").eqNullSafe(F.col("item_id"))).select(*groups.columns, "weight", "item")
+    links = count_links(members, lambda item: _alike(item, similarity, words))
     return name_groups(signed.select("id", "node"), links)
 
 

@@ -29,6 +29,7 @@ TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 SAMPLE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,}+"
 MIN_RATIO = 0.5
 SAMPLE_TEXTS = 20_000
+FALLBACK = 5.0  # transitions' worth of weight for the characters' own frequencies
 
 
 def known_secrets(text: Column) -> Column:
@@ -65,8 +66,9 @@ def train_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random against ordinary, of each character given the one before it.
 
     The table is bounded by the alphabet: entry ``a * (n + 1) + b`` is for character ``b`` after ``a``, where 0
-    stands for a character outside the alphabet. Each distinct token counts once. Every transition
-    starts with a count of one half, so that without any sample no token looks random.
+    stands for a character outside the alphabet. Each distinct token counts once. After a character seen
+    rarely or never, a model falls back on how common the next one is by itself; without any sample both
+    models are alike and no token looks random.
     """
     n = len(ALPHABET) + 1
     pairs = samples.distinct().select(
@@ -76,10 +78,12 @@ def train_ratios(samples: DataFrame) -> list[float]:
     places = pairs.groupBy("is_random", "pair").count().select(
         "is_random", _place(F.substring("pair", 1, 1)).alias("a"), _place(F.substring("pair", 2, 1)).alias("b"), "count"
     )
-    counts = np.full((2, n, n), 0.5)
+    counts = np.zeros((2, n, n))
     for r in places.groupBy("is_random", "a", "b").agg(F.sum("count").alias("count")).collect():
         counts[int(r["is_random"]), r["a"], r["b"]] += r["count"]
-    chance = counts / counts.sum(axis=2, keepdims=True)
+    alone = counts.sum(axis=1, keepdims=True) + 0.5
+    alone /= alone.sum(axis=2, keepdims=True)
+    chance = (counts + FALLBACK * alone) / (counts.sum(axis=2, keepdims=True) + FALLBACK)
     return [round(float(x), 4) for x in np.log(chance[1] / chance[0]).ravel()]
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.llm.links import candidate_groups, count_links, name_groups
+from opsflow.llm.links import candidate_groups, count_links, name_groups, split_groups
 from opsflow.llm.shingles import mix
 from opsflow.session import materialize, ship_by_value
 
@@ -125,5 +125,6 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     look = F.pandas_udf(lambda v: _hash_vectors(v, parts, tables), "array<long>")
     seen = items.select("node", F.posexplode(look("item")).alias("place", "bucket"))
     buckets = materialize(seen.select("bucket", "node", (F.col("place") % (parts + 1) == 0).alias("is_home")))
-    members = candidate_groups(buckets).join(items.withColumnRenamed("node", "n"), F.col("node") == F.col("n")).select("component", "node", "weight", "item")
-    return name_groups(rows.select("id", "node"), count_links(members, lambda item: _close(item, min_cosine), BLOCK_VECTORS))
+    groups = split_groups(candidate_groups(buckets), BLOCK_VECTORS)
+    members = groups.join(items.withColumnRenamed("node", "n"), F.col("node") == F.col("n")).drop("n")
+    return name_groups(rows.select("id", "node"), count_links(members, lambda item: _close(item, min_cosine)))
