@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -129,6 +129,18 @@ def last_part(c: Column | str, sep: str) -> Column:
     return F.substring_index(col_(c), sep, -1)
 
 
+def json_value(text: Column | str) -> Column:
+    """The text as a JSON value, or null when it is not exactly one JSON value.
+
+    Spark's own parser stops after the first value. Here the text is parsed as the first element of a list
+    that ends with a 0, so anything left over after the value shows. Of repeated keys the last one counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), col_(text), F.lit(",0]")))
+    whole = lambda v: (F.try_variant_get(v, "$[1]", "int") == 0) & F.try_variant_get(v, "$[2]", "variant").isNull()
+    return F.transform(F.array(listed), lambda v: F.when(whole(v), F.try_variant_get(v, "$[0]", "variant")))[0]
+
+
 def variant_text(v: Column, path: str) -> Column:
     """A JSON value as text: strings as they are, other values as compact JSON, JSON null as null."""
     x = F.try_variant_get(v, path, "variant")

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsflow.functions.columns import MONEY, blank_to, decimal_or_null, evaluate_once, is_decimal_text
+from opsflow.functions.columns import json_value, MONEY, blank_to, decimal_or_null, evaluate_once, is_decimal_text
 
 # A report key carries its date as 8 digits, 'T', 6 digits, 'Z'; only the first such segment counts.
 DATE_SEGMENT = r"([0-9]{8})T[0-9]{6}Z"
@@ -367,10 +367,12 @@ def ledger_export(ledger: DataFrame) -> DataFrame:
 def ledger_import(documents: DataFrame) -> DataFrame:
     """Flatten per-tag ledger documents (tag, json) back to ledger rows.
 
-    A document that is not valid JSON fails the whole job (FAILFAST) instead of being skipped.
+    A document that is not exactly one JSON value fails the whole job instead of being skipped.
     ``report_date`` is null when a date key is not a date; ``date_key`` keeps the text.
     """
-    parsed = documents.select("tag", F.from_json("json", DOCUMENT_SCHEMA, {"mode": "FAILFAST"}).alias("doc"))
+    broken = F.col("json").isNotNull() & json_value("json").isNull()
+    checked = F.when(broken, F.raise_error(F.concat(F.lit("corrupt ledger document of tag "), F.coalesce("tag", F.lit("null"))))).otherwise(F.col("json"))
+    parsed = documents.select("tag", F.from_json(checked, DOCUMENT_SCHEMA, {"mode": "FAILFAST"}).alias("doc"))
     dates = parsed.select("tag", F.explode("doc").alias("date_key", "entry"))
     products = dates.select("tag", "date_key", F.explode("entry.CostsByProduct").alias("product", "usages"))
     usages = products.select("tag", "date_key", "product", F.explode("usages").alias("usage_type", "cost_text"))
@@ -403,7 +405,7 @@ def ledger_metadata(summary: DataFrame, tag_key: str, days: object, updated_at:
 def cost_arrivals(envelopes: DataFrame, default_bucket: str = "default-bucket") -> DataFrame:
     """Files to load from relay envelopes: storage notifications (URL-encoded keys) and direct
     requests (``object_key``, not decoded). Every other shape, broken JSON included, is rejected."""
-    envelopes = evaluate_once(envelopes, _v=F.try_parse_json("body"))
+    envelopes = evaluate_once(envelopes, _v=json_value("body"))
     v = F.col("_v")
     rec = F.try_variant_get(v, "$.Records[0]", "map<string,variant>")
     top = F.try_variant_get(v, "$", "map<string,variant>")

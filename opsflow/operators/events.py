@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.functions.columns import (
+    json_value,
     epoch_seconds,
     evaluate_once,
     json_quote,
@@ -59,7 +60,7 @@ def _has(keys: Column, name: str) -> Column:
 
 def with_variant(envelopes: DataFrame) -> DataFrame:
     """Envelopes with their body parsed into a VARIANT ``_v``, once per row."""
-    return evaluate_once(envelopes, _v=F.try_parse_json("body"))
+    return evaluate_once(envelopes, _v=json_value("body"))
 
 
 def classify_column(v: Column, body: Column) -> Column:
@@ -156,7 +157,7 @@ def proxy_body(v: Column) -> Column:
     is not JSON), any other body is taken as it is."""
     body_v = F.try_variant_get(v, "$.body", "variant")
     body_is_text = F.schema_of_variant(body_v) == "STRING"
-    return F.when(body_is_text, F.try_parse_json(F.try_variant_get(v, "$.body", "string"))).otherwise(body_v)
+    return F.when(body_is_text, json_value(F.try_variant_get(v, "$.body", "string"))).otherwise(body_v)
 
 
 def _api_message(v: Column, parsed: Column, api_mode: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.functions.asof import last_before, seq_bucket
-from opsflow.functions.columns import evaluate_once, variant_text
+from opsflow.functions.columns import json_value, evaluate_once, variant_text
 
 WRITE_METHODS = ("POST", "PUT")
 
@@ -19,7 +19,7 @@ WRITE_METHODS = ("POST", "PUT")
 def parsed_requests(requests: DataFrame) -> DataFrame:
     """Requests with the write key and data, the read key, and the status each request gets without
     looking at the table (GET hits are decided by :func:`kv_lookup`). Each body is parsed once."""
-    requests = evaluate_once(requests, _v=F.try_parse_json("body"))
+    requests = evaluate_once(requests, _v=json_value("body"))
     v = F.col("_v")
     value = F.try_variant_get(v, "$.Value", "array<variant>")
     pair = F.coalesce(F.size(value) == 2, F.lit(False))
@@ -87,7 +87,7 @@ def kv_patch(requests: DataFrame) -> DataFrame:
     id_v = F.try_variant_get(v, "$.ID", "variant")
     is_text_id = F.schema_of_variant(id_v) == "STRING"
     item_id = F.when(is_text_id, F.try_variant_get(v, "$.ID", "string"))
-    patch_rows = evaluate_once(requests.where(F.col("http_method") == "PATCH"), _v=F.try_parse_json("body"))
+    patch_rows = evaluate_once(requests.where(F.col("http_method") == "PATCH"), _v=json_value("body"))
     patches = evaluate_once(
         patch_rows,
         id=item_id,

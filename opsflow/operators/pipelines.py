@@ -66,13 +66,13 @@ def deploy_status(states: DataFrame) -> DataFrame:
 
 def page_check(pages: DataFrame, marker: str = PAGE_MARKER, preview_chars: int = PREVIEW_CHARS) -> DataFrame:
     """Pages whose lower-cased html contains the literal marker, with a preview of the first
-    ``preview_chars`` characters ('...' appended only when cut)."""
+    ``preview_chars`` characters ('...' appended only when cut). A page stored twice counts once."""
     html = F.col("html")
     ok = F.coalesce(F.lower(html).contains(marker), F.lit(False))
     preview = F.when(
         F.length(html) > preview_chars, F.concat(F.substring(html, 1, preview_chars), F.lit("..."))
     ).otherwise(html)
-    return pages.select("domain", "fetched_at", ok.alias("ok"), preview.alias("preview"))
+    return pages.select("domain", "fetched_at", ok.alias("ok"), preview.alias("preview")).distinct()
 
 
 def latest_captures(states: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from opsflow.operators import cost as C
 from opsflow.plans.cost_ledger import read_ledger, run_ledger_job
 from opsflow.session import scratch_path
+from opsflow.sources.billing_files import scan_report_files
 from opsflow.sources.tables import read_table
 
 # Job parameters: the ledger is retained for 30 days before 2026-05-01.
@@ -103,3 +104,9 @@ def cost_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     state_dir = scratch_path(spark, "cost-ledger")
     run_ledger_job(spark, _lines(spark, tables_dir), state_dir, AS_OF, DAYS)
     return read_ledger(spark, state_dir)
+
+
+def cost_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of all raw report files by header name, without the files that can't be read whole."""
+    lines = scan_report_files(read_table(spark, tables_dir, "report_files")).where("problem is null")
+    return lines.select("object_key", "line_no", "tag_name", "product_code", "usage_type", "unblended_cost", "currency_code", "pricing_currency")

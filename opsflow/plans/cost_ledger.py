@@ -2,7 +2,8 @@
 
 Layout of a ledger folder (all Parquet, written by Spark so any shared file system works):
 
-* ``files/``   - the files a run took in, with date, reject reason and currency.
+* ``lines/``   - the report lines a run took in, with the columns that the ledger needs.
+* ``files/``   - the files these lines belong to, with date, reject reason and currency.
 * ``rejects/`` - the quarantined lines of those files, with the reason.
 * ``ledger/``  - the whole content of each date the run changed (partitioned by report_date).
 * ``dates/``   - which dates the run rewrote, and whether each is still retained.
@@ -12,8 +13,9 @@ Layout of a ledger folder (all Parquet, written by Spark so any shared file syst
 Every folder is partitioned by ``batch`` (the run number) and ``attempt`` (a fresh id per try), so
 a run that stops half-way and is tried again never mixes with or deletes the earlier try's files.
 A reader only looks at (batch, attempt) pairs that have a summary, and takes, for each date, the
-newest committed batch that wrote it. A replayed file changes nothing because every (tag, date)
-group keeps the breakdown of its latest delivered file, and a rerun skips files already committed.
+newest committed batch that wrote it. A replayed line changes nothing: lines already committed are
+skipped. When further lines of a known file arrive, the file is summed up again from all its lines, so
+it counts the same in one piece or in many.
 """
 
 from __future__ import annotations
@@ -25,11 +27,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsflow.functions.sizing import broadcast_if_small
 from opsflow.operators import cost as C
 
 DEFAULT_TAG_KEY = "resourceTags/user:Name"
 
+LINE_SCHEMA = (
+    "object_key string, line_no long, tag_name string, product_code string, usage_type string, "
+    "unblended_cost string, currency_code string, pricing_currency string, delivered_at timestamp"
+)
+_LINE_COLUMNS = [c.split()[0] for c in LINE_SCHEMA.split(", ")]
+
 _LEDGER_STORE = ["tag", "report_date", "product", "usage_type", "cost", "delivered_at", "object_key"]
 
 
@@ -60,7 +67,7 @@ def current_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
     runs = committed_runs(spark, state_dir).select("batch", "attempt")
     dates = _read(spark, f"{state_dir}/dates", "report_date date, live boolean, batch int, attempt string")
     latest = (
-        dates.join(broadcast_if_small(runs), ["batch", "attempt"], "left_semi")
+        dates.join(runs, ["batch", "attempt"], "left_semi")
         .groupBy("report_date")
         .agg(F.max_by(F.struct("live", "attempt"), "batch").alias("_l"), F.max("batch").alias("batch"))
         .where("_l.live")
@@ -72,19 +79,14 @@ def current_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
         "tag string, product string, usage_type string, cost decimal(38,18), delivered_at timestamp, "
         "object_key string, batch int, attempt string, report_date date",
     )
-    # One row per live date: bounded by the dates the ledger retains.
-    return store.join(broadcast_if_small(latest), ["report_date", "batch", "attempt"], "left_semi").select(*_LEDGER_STORE)
+    return store.join(latest, ["report_date", "batch", "attempt"], "left_semi").select(*_LEDGER_STORE)
 
 
-def committed_files(spark: SparkSession, state_dir: str) -> DataFrame:
+def committed_lines(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The report lines that committed runs took in."""
     runs = committed_runs(spark, state_dir).select("batch", "attempt")
-    files = _read(
-        spark,
-        f"{state_dir}/files",
-        "object_key string, delivered_at timestamp, report_date date, reject_reason string, currency string, "
-        "batch int, attempt string",
-    )
-    return files.join(broadcast_if_small(runs), ["batch", "attempt"], "left_semi")
+    lines = _read(spark, f"{state_dir}/lines", f"{LINE_SCHEMA}, batch int, attempt string")
+    return lines.join(runs, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 def run_ledger_job(
@@ -95,12 +97,12 @@ def run_ledger_job(
     days: object = C.DEFAULT_RETENTION_DAYS,
     tag_key: str = DEFAULT_TAG_KEY,
 ) -> DataFrame:
-    """Take every not yet committed file of ``lines`` into the ledger at ``state_dir``.
+    """Take every not yet committed line of ``lines`` into the ledger at ``state_dir``.
 
     Returns the run summary row read back from the committed batch.
     """
     runs = committed_runs(spark, state_dir)
-    last = runs.agg(F.max("batch").alias("b"), F.min_by("currency_code", "batch").alias("c")).first()
+    last = runs.agg(F.max("batch").alias("b"), F.min_by("currency_code", F.when(F.col("currency_code").isNotNull(), F.col("batch"))).alias("c")).first()
     batch = (last["b"] or 0) + 1
     first_currency = last["c"]
     attempt = uuid.uuid4().hex
@@ -108,22 +110,28 @@ def run_ledger_job(
     def tagged(df: DataFrame) -> DataFrame:
         return df.withColumn("batch", F.lit(batch)).withColumn("attempt", F.lit(attempt))
 
-    done = broadcast_if_small(committed_files(spark, state_dir).select("object_key"))
-    new_lines = lines.join(done, "object_key", "left_anti")
-    new_lines = new_lines.persist(StorageLevel.MEMORY_AND_DISK)
+    known = committed_lines(spark, state_dir)
+    fresh = lines.select(*_LINE_COLUMNS).join(known.select("object_key", "line_no"), ["object_key", "line_no"], "left_anti")
+    tagged(fresh).write.mode("append").partitionBy("batch", "attempt").parquet(f"{state_dir}/lines")
+    stored = _read(spark, f"{state_dir}/lines", f"{LINE_SCHEMA}, batch int, attempt string")
+    fresh = stored.where((F.col("batch") == batch) & (F.col("attempt") == attempt)).drop("batch", "attempt")
+    touched_files = fresh.select("object_key").distinct()
+    new_lines = fresh.unionByName(known.join(touched_files, "object_key", "left_semi"))
+    merged = updates = summary = None
     try:
         catalog = C.file_catalog(new_lines)
         currencies = C.cost_currency(new_lines)
         files = catalog.join(currencies, "object_key", "left")
         tagged(files).write.mode("append").partitionBy("batch", "attempt").parquet(f"{state_dir}/files")
 
-        tagged(C.cost_scan_rejects(new_lines)).write.mode("append").partitionBy("batch", "attempt").parquet(
+        tagged(C.cost_scan_rejects(fresh)).write.mode("append").partitionBy("batch", "attempt").parquet(
             f"{state_dir}/rejects"
         )
 
         # Aggregated per file, date and dimensions: far smaller than the lines, and used three times.
         updates = C.ledger_updates(new_lines).persist(StorageLevel.MEMORY_AND_DISK)
-        merged = C.ledger_merge(current_ledger(spark, state_dir), updates).persist(StorageLevel.MEMORY_AND_DISK)
+        others = current_ledger(spark, state_dir).join(touched_files, "object_key", "left_anti")
+        merged = C.ledger_merge(others, updates).persist(StorageLevel.MEMORY_AND_DISK)
         cutoff = C.retention_cutoff(as_of, days)
         changed = updates.select("report_date").distinct()
         expired = merged.where(F.col("report_date") < F.lit(cutoff)).select("report_date").distinct()
@@ -140,6 +148,7 @@ def run_ledger_job(
         ).partitionBy("batch", "attempt").parquet(f"{state_dir}/dates")
 
         summary = C.ledger_run_summary(catalog, currencies, merged, as_of, days)
+        summary = summary.withColumn("tags_updated", F.lit(updates.select("tag").distinct().count()).cast("long"))
         if first_currency is not None:
             summary = summary.withColumn("currency_code", F.lit(first_currency))
         summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
@@ -152,11 +161,10 @@ def run_ledger_job(
 
         # The summary commits the run.
         tagged(summary).write.mode("append").partitionBy("batch", "attempt").parquet(f"{state_dir}/runs")
-        merged.unpersist()
-        updates.unpersist()
-        summary.unpersist()
     finally:
-        new_lines.unpersist()
+        for kept in (merged, updates, summary):
+            if kept is not None:
+                kept.unpersist()
     return committed_runs(spark, state_dir).where((F.col("batch") == batch) & (F.col("attempt") == attempt))
 
 
@@ -174,8 +182,10 @@ def run_ledger_job_on_files(
     tag_key: str = DEFAULT_TAG_KEY,
 ) -> DataFrame:
     """The billing job over the report files (plain or gzip CSV) under ``reports_root``, read by
-    header name; files already committed to the ledger are skipped."""
+    header name; lines already committed to the ledger are skipped. A file that can't be read is left out and
+    listed in the ledger's ``unreadable`` folder; when it arrives whole, it is taken in."""
     from opsflow.sources.billing_files import read_report_files
 
     lines = read_report_files(spark, reports_root, tag_header=tag_key)
-    return run_ledger_job(spark, lines, state_dir, as_of, days, tag_key)
+    lines.where("problem is not null").select("object_key", "problem", "delivered_at").write.mode("append").parquet(f"{state_dir}/unreadable")
+    return run_ledger_job(spark, lines.where("problem is null"), state_dir, as_of, days, tag_key)

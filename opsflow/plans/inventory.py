@@ -65,16 +65,19 @@ def write_snapshot(snapshot: DataFrame, path: str) -> None:
 def object_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capture every manifest's dev buckets, written partitioned by app and version, and read back."""
     out = scratch_path(spark, "object-snapshot")
-    write_snapshot(O.object_snapshot(_objects(spark, tables_dir)), out)
-    return spark.read.parquet(out).select("app", "version", "base_bucket", "key", "body", "content_type")
+    snapshot = O.object_snapshot(_objects(spark, tables_dir))
+    write_snapshot(snapshot, out)
+    # With its schema, a version such as 1.10 stays text.
+    return spark.read.schema(snapshot.schema).parquet(out).select("app", "version", "base_bucket", "key", "body", "content_type")
 
 
 def object_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each manifest's captured version restored into its production buckets."""
     objects = _objects(spark, tables_dir)
     out = scratch_path(spark, "object-snapshot")
-    write_snapshot(O.object_snapshot(objects), out)
-    snapshot = spark.read.parquet(out)
+    captured = O.object_snapshot(objects)
+    write_snapshot(captured, out)
+    snapshot = spark.read.schema(captured.schema).parquet(out)
     return O.object_promote(snapshot, O.manifests(objects), PROMOTE_STATE, objects).select(
         "app", "version", "bucket", "key", "content_type", "origin", F.octet_length("body").cast("long").alias("size")
     )

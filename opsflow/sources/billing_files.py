@@ -1,25 +1,26 @@
 """Billing report files (cost-and-usage CSV, plain or gzip) read by header name.
 
-Report files do not share one column order, and one ``read.csv`` over files with different headers
-would silently swap values. So the files are grouped by their header line, each group is read by
-Spark's CSV reader with that exact layout, and the groups are united by column name. Only the first
-line of each file is read to find its layout (from the executors' shared file system, through
-Hadoop); the data itself is only ever read by Spark, in parallel, with column pruning.
-
-The result has the shape of billing lines: ``object_key`` (the file's path under the root),
-``line_no`` (an id that increases in file order and is unique in the read), the report columns as
-text (null when the file lacks the column, empty when present but blank) and ``delivered_at`` (the
-file's modification time).
+Report files do not share one column order, fields may hold line breaks, and a file may arrive broken. So a
+file is read as a whole by one task: first through to its end, then record by record. A file that can't be
+read to its end gives no lines but one row with the problem, and the other files are not affected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
+import csv
+import gzip
+import io
+import sys
+import zlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+
+from opsflow.session import ship_by_value
+
+ship_by_value(__name__)
 
 # Report headers of the columns a billing line carries; the tag column is configurable.
 TAG_HEADER = "resourceTags/user:Name"
@@ -34,102 +35,82 @@ REPORT_HEADERS = {
     "currency_code": "lineItem/CurrencyCode",
     "pricing_currency": "pricing/currency",
 }
-REPORT_SUFFIXES = (".csv", ".csv.gz")
-_HEADER_THREADS = 32
-
-
-def _fs_of(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def list_report_files(spark: SparkSession, root: str, suffixes: Iterable[str] = REPORT_SUFFIXES) -> list[str]:
-    """Every report file under ``root`` (recursively), as full paths, in name order."""
-    p, fs = _fs_of(spark, root)
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        name = it.next().getPath().toString()
-        if name.endswith(tuple(suffixes)):
-            out.append(name)
-    return sorted(out)
-
+ROWS_PER_BATCH = 10_000
+READ_BYTES = 1 << 20
+# Stands for a lone carriage return while a file is parsed; not a character that texts may hold.
+_LONE_RETURN = "\uffff"
 
-def _parse_header(line: str) -> tuple[str, ...]:
-    import csv
 
-    return tuple(next(csv.reader([line])))
+def _open(key: str, body: bytes) -> io.BufferedIOBase:
+    return gzip.GzipFile(fileobj=io.BytesIO(body)) if key.lower().endswith(".gz") else io.BytesIO(body)
 
 
-def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The column names in a report file's first line (gzip files are decompressed)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p, fs = _fs_of(spark, path)
-    stream = fs.open(p)
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(p)
-    if codec is not None:
-        stream = codec.createInputStream(stream)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+def _problem(key: str, body: bytes) -> str | None:
+    """Why a file can't be read to its end, if so."""
     try:
-        line = reader.readLine()
-    finally:
-        reader.close()
-    if line is None:
-        return ()
-    return _parse_header(line.lstrip("\ufeff"))
-
-
-def read_report_files(
-    spark: SparkSession, root: str, paths: list[str] | None = None, tag_header: str = TAG_HEADER
-) -> DataFrame:
-    """Billing lines of every report file under ``root`` (or of the given ``paths`` under it)."""
-    root = root.rstrip("/")
-    files = paths if paths is not None else list_report_files(spark, root)
-    with ThreadPoolExecutor(_HEADER_THREADS) as pool:
-        headers = list(pool.map(lambda f: read_header(spark, f), files))
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for f, h in zip(files, headers):
-        if h:
-            layouts.setdefault(h, []).append(f)
-
-    wanted = {"tag_name": tag_header, **REPORT_HEADERS}
-    root_uri = _fs_of(spark, root)[1].makeQualified(_fs_of(spark, root)[0]).toString().rstrip("/")
-    frames = []
-    for header, group in layouts.items():
-        schema = StructType([StructField(h, StringType()) for h in header])
-        raw = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("escape", '"')
-            .option("mode", "FAILFAST")
-            .csv(group)
-        )
-        present = set(header)
-        # A CSV field is never null: a column the file has gives text, empty when blank.
-        cols = [
-            (F.coalesce(F.col(f"`{h}`"), F.lit("")) if h in present else F.lit(None).cast("string")).alias(name)
-            for name, h in wanted.items()
-        ]
-        frames.append(
-            raw.select(
-                F.col("_metadata.file_path").alias("_path"),
-                (F.monotonically_increasing_id() + F.lit(1)).alias("line_no"),
-                *cols,
-                F.col("_metadata.file_modification_time").alias("delivered_at"),
-            )
-        )
-    if not frames:
-        empty = ", ".join(f"{c} string" for c in ["object_key", *wanted])
-        return spark.createDataFrame([], f"{empty}, line_no long, delivered_at timestamp")
-    lines = frames[0]
-    for f in frames[1:]:
-        lines = lines.unionByName(f)
-    key = F.when(F.col("_path").startswith(root_uri + "/"), F.expr(f"substr(_path, {len(root_uri) + 2})")).otherwise(
-        F.col("_path")
-    )
-    # File paths are URI-encoded; '+' is literal there, so it must not decode to a space.
-    decoded = F.try_url_decode(F.replace(key, F.lit("+"), F.lit("%2B")))
-    return lines.select(decoded.alias("object_key"), "line_no", *wanted, "delivered_at")
+        with _open(key, body) as stream:
+            while stream.read(READ_BYTES):
+                pass
+    except (EOFError, OSError, zlib.error) as e:
+        return f"unreadable_file: {e}"
+    return None
+
+
+def _records(key: str, body: bytes) -> Iterator[list[str]]:
+    """The records of a readable file. Invalid UTF-8 becomes U+FFFD and CR LF a line feed; blank lines are left out."""
+    csv.field_size_limit(sys.maxsize)
+    with io.TextIOWrapper(_open(key, body), encoding="utf-8", errors="replace", newline="\n") as lines:
+        plain = (line.replace("\r\n", "\n").replace("\r", _LONE_RETURN) for line in lines)
+        for record in csv.reader(plain):
+            if record:
+                yield [field.replace(_LONE_RETURN, "\r") for field in record]
+
+
+def _scan(batches: Iterator[pa.RecordBatch], headers: dict[str, str]) -> Iterator[pa.RecordBatch]:
+    names = ["object_key", "line_no", *headers, "problem"]
+    schema = pa.schema([(n, pa.int64() if n == "line_no" else pa.string()) for n in names])
+    for batch in batches:
+        for key, body in zip(batch["object_key"].to_pylist(), batch["body"], strict=True):
+            body = body.as_py() or b""
+            if problem := _problem(key, body):
+                yield pa.RecordBatch.from_pylist([{"object_key": key, "problem": problem}], schema)
+                continue
+            records = _records(key, body)
+            columns = {name: i for i, name in reversed(list(enumerate(next(records, []))))}
+            places = {name: columns.get(header) for name, header in headers.items()}
+            rows = []
+            for n, record in enumerate(records, 1):
+                fields = {name: record[i] for name, i in places.items() if i is not None and i < len(record)}
+                rows.append({"object_key": key, "line_no": n, **fields})
+                if len(rows) == ROWS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows = []
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def scan_report_files(files: DataFrame, tag_header: str = TAG_HEADER) -> DataFrame:
+    """Lines of report files given as rows (object_key, body); a key ending in .gz, in any case, means gzip.
+
+    ``line_no`` counts records after the header from 1. An empty field gives '', a column or field that is missing
+    gives null, and surplus fields are ignored. For a file that can't be read there is one row with only its
+    key and the ``problem``, which is null otherwise.
+    """
+    headers = {"tag_name": tag_header, **REPORT_HEADERS}
+    schema = ", ".join(["object_key string", "line_no long", *(f"{name} string" for name in headers), "problem string"])
+    return files.select("object_key", "body").mapInArrow(lambda batches: _scan(batches, headers), schema)
+
+
+def read_report_files(spark: SparkSession, root: str, tag_header: str = TAG_HEADER) -> DataFrame:
+    """Billing lines of every report file (.csv or .csv.gz) under ``root``, unreadable files included as problems.
+
+    ``object_key`` is the path under ``root`` and ``delivered_at`` the file's modification time.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    found = found.where(F.lower("path").rlike(r"\.csv(\.gz)?$"))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    top = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
+    key = F.when(F.startswith("path", F.lit(f"{top}/")), F.expr(f"substr(path, {len(top) + 2})")).otherwise(F.col("path"))
+    lines = scan_report_files(found.select(key.alias("object_key"), F.col("content").alias("body")), tag_header)
+    times = found.select(key.alias("key"), F.col("modificationTime").alias("delivered_at"))
+    return lines.join(times, F.col("object_key") == F.col("key")).drop("key")

@@ -35,7 +35,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from opsflow.functions.sizing import broadcast_if_small
 from opsflow.operators import changes as D
 
 DEFAULT_LATENESS_SECONDS = 2 * 3600
@@ -277,7 +276,7 @@ def _committed(spark: SparkSession, state_dir: str, kind: str) -> DataFrame:
     if not _exists(spark, path):
         return spark.createDataFrame([], f"{_SCHEMAS[kind]}, epoch long")
     rows = spark.read.schema(f"{_SCHEMAS[kind]}, epoch long").option("basePath", path).parquet(path)
-    return rows.join(broadcast_if_small(epochs), "epoch", "left_semi")
+    return rows.join(epochs, "epoch", "left_semi")
 
 
 def stream_actions(spark: SparkSession, state_dir: str) -> DataFrame:

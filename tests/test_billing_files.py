@@ -85,3 +85,23 @@ def test_ledger_job_runs_on_report_files(spark, data_root, tmp_path):
     cols = C.LEDGER_COLUMNS
     got = sorted(map(tuple, read_ledger(spark, str(tmp_path / "from-files")).select(*cols).collect()))
     assert got == sorted(map(tuple, read_ledger(spark, str(tmp_path / "from-table")).select(*cols).collect()))
+
+
+def test_broken_files_are_left_out_and_the_rest_is_read(spark, tmp_path):
+    from opsflow.plans.cost_ledger import read_ledger, run_ledger_job_on_files
+
+    header = "lineItem/UnblendedCost,resourceTags/user:Name,lineItem/UsageType\r\n"
+    reports, state = tmp_path / "reports", str(tmp_path / "state")
+    reports.mkdir()
+    (reports / "good-20260301T000000Z.csv").write_text(header + '3,"we""b,\r\n1",x\r\n\r\n4,short\r\n', newline="")
+    whole = gzip.compress((header + "".join(f"{i},cut,{i * i}\n" for i in range(1, 500))).encode())
+    (reports / "cut-20260302T000000Z.csv.GZ").write_bytes(whole[: len(whole) // 2])
+    (reports / "fake-20260303T000000Z.csv.gz").write_text(header + "5,fake,x\n")
+    (reports / "empty-20260304T000000Z.csv").write_bytes(b"")
+    rows = {(r["object_key"][:4], r["line_no"]): r for r in read_report_files(spark, str(reports)).collect()}
+    assert set(rows) == {("good", 1), ("good", 2), ("cut-", None), ("fake", None)}
+    assert rows["good", 1]["tag_name"] == 'we"b,\n1' and rows["good", 2]["usage_type"] is None
+    assert rows["cut-", None]["problem"].startswith("unreadable_file")
+    run_ledger_job_on_files(spark, str(reports), state, "2026-03-04")
+    assert sorted(r["cost"] for r in read_ledger(spark, state).collect()) == [3, 4]
+    assert spark.read.parquet(f"{state}/unreadable").count() == 2

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from opsflow.operators import cost as C
@@ -141,3 +142,46 @@ def test_job_resumes_and_a_rerun_changes_nothing(spark, data_root, tmp_path):
     exp = P.retained_ledger(spark, d)
     assert got.count() == exp.count() > 0
     assert got.exceptAll(exp).count() == 0
+
+
+def _report_lines(spark, rows):
+    from opsflow.plans.cost_ledger import LINE_SCHEMA
+
+    full = [(key, no, tag, "compute", "hours", cost, currency, None, dt.datetime(2026, 3, day)) for key, no, tag, cost, currency, day in rows]
+    return spark.createDataFrame(full, LINE_SCHEMA)
+
+
+def test_a_file_in_two_parts_gives_the_ledger_of_the_whole(spark, tmp_path):
+    key = "r-20260310T000000Z.csv"
+    rows = [(key, 1, "a", "10", "USD", 11), (key, 2, "a", "5", "USD", 11), (key, 3, "b", "7", "USD", 11)]
+    ledger = lambda d: sorted((r["tag"], r["cost"]) for r in read_ledger(spark, d).collect())
+    run_ledger_job(spark, _report_lines(spark, rows), str(tmp_path / "whole"), "2026-03-12")
+    for part in (rows[:1], rows[1:], rows[:2]):
+        run_ledger_job(spark, _report_lines(spark, part), str(tmp_path / "parts"), "2026-03-12")
+    assert ledger(str(tmp_path / "parts")) == ledger(str(tmp_path / "whole")) == [("a", 15), ("b", 7)]
+
+
+def test_run_summaries_count_their_own_tags_and_keep_the_first_currency(spark, tmp_path):
+    runs = [
+        [("r-20260310T000000Z.csv", 1, "a", "10", None, 11), ("r-20260310T000000Z.csv", 2, "b", "10", None, 11)],
+        [("r-20260311T000000Z.csv", 1, "a", "10", "USD", 12)],
+        [("r-20260312T000000Z.csv", 1, "c", "10", "EUR", 13)],
+        [],
+    ]
+    got = [run_ledger_job(spark, _report_lines(spark, rows), str(tmp_path), "2026-03-14").first() for rows in runs]
+    assert [(r["tags_updated"], r["currency_code"]) for r in got] == [(2, None), (1, "USD"), (1, "USD"), (0, "USD")]
+
+
+def test_only_one_whole_json_value_counts(spark):
+    from opsflow.functions.columns import json_value
+
+    texts = ['{"a":1}', '{"a":1,"a":2}', '{"a":1} x', '{"a":1}{', "", "1,2", '{"a":1}] x', "1],0", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(F.to_json(json_value("t"))).collect()]
+    assert got == ['{"a":1}', '{"a":2}'] + [None] * 7
+
+
+@pytest.mark.parametrize("text", ["", '{"2026-03-01":{}} x'])
+def test_a_corrupt_ledger_document_fails_the_import(spark, text):
+    with pytest.raises(Exception, match="corrupt ledger document"):
+        C.ledger_import(spark.createDataFrame([("a", text)], "tag string, json string")).collect()
