@@ -40,6 +40,11 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
 
 
+def trim_text(c: Column | str) -> Column:
+    """Remove white space of every script from both ends."""
+    return F.regexp_replace(col_(c), r"(?U)^\s+|\s+$", "")
+
+
 def decimal_or_null(c: Column | str) -> Column:
     """The exact decimal value of a money string, or null when it is not a decimal number."""
     c = col_(c)

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsflow.functions.columns import json_value, MONEY, blank_to, decimal_or_null, evaluate_once, is_decimal_text
+from opsflow.functions.columns import MONEY, blank_to, decimal_or_null, evaluate_once, is_decimal_text, json_value, trim_text
 
 # A report key carries its date as 8 digits, 'T', 6 digits, 'Z'; only the first such segment counts.
 DATE_SEGMENT = r"([0-9]{8})T[0-9]{6}Z"
@@ -182,6 +182,34 @@ def cost_scan_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
+def cost_currency_conflicts(lines: DataFrame) -> DataFrame:
+    """Dated files whose currency is not that of the earliest delivered dated file with a currency, which the ledger
+    keeps for good, and the cost each brought in, in its own currency."""
+    files = file_catalog(lines).where("report_date is not null").join(cost_currency(lines).where("currency is not null"), "object_key")
+    first = files.agg(F.min_by("currency", F.struct("delivered_at", "object_key")))
+    conflicts = files.withColumn("ledger_currency", first.scalar()).where("currency <> ledger_currency")
+    costs = cost_clean(lines).groupBy("object_key").agg(F.sum("cost").cast(MONEY).alias("cost"))
+    return conflicts.join(costs, "object_key", "left").select(
+        "object_key", "report_date", "currency", "ledger_currency", F.coalesce("cost", F.lit(0).cast(MONEY)).alias("cost")
+    )
+
+
+def cost_restatements(lines: DataFrame) -> DataFrame:
+    """Every time a later file replaced a tag's cost for a date: both files, both totals and the change."""
+    totals = dated_clean(lines).groupBy("tag", "report_date", "object_key").agg(
+        F.sum("cost").cast(MONEY).alias("new_total"), F.max("delivered_at").alias("delivered_at")
+    )
+    # One row per file of a date: a short window, however many lines a tag has.
+    before = Window.partitionBy("tag", "report_date").orderBy("delivered_at", "object_key")
+    pairs = totals.withColumn("replaced_key", F.lag("object_key").over(before)).withColumn("old_total", F.lag("new_total").over(before))
+    # One digit less before the point leaves room for the difference's 18 digits after it.
+    narrow = lambda c: F.col(c).cast("decimal(37,18)")
+    return pairs.where("replaced_key is not null").select(
+        "tag", "report_date", "object_key", "replaced_key", "old_total", "new_total",
+        (narrow("new_total") - narrow("old_total")).cast(MONEY).alias("change"),
+    )
+
+
 # ---------------------------------------------------------------- ledger
 
 
@@ -422,3 +450,10 @@ def cost_arrivals(envelopes: DataFrame, default_bucket: str = "default-bucket")
     )
     status = F.when(is_s3 | is_direct, F.lit("accepted")).otherwise(F.lit("rejected"))
     return envelopes.select("seq", bucket.alias("bucket"), key.alias("key"), status.alias("status"))
+
+
+def cost_tag_variants(ledger: DataFrame) -> DataFrame:
+    """Ledger tags that differ only in case or in white space at their ends, under their common form, with each tag's cost."""
+    tags = ledger.groupBy("tag").agg(F.sum("cost").cast(MONEY).alias("cost")).withColumn("owner", F.lower(trim_text("tag")))
+    shared = tags.groupBy("owner").agg(F.count("*").alias("_n")).where("_n > 1")
+    return tags.join(shared, "owner").select("owner", "tag", "cost")

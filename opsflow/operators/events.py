@@ -236,6 +236,10 @@ def hop_time(received_at: Column | str = "received_at") -> Column:
     return micros_text(received_at)
 
 
+# A hop as ``event_stamp`` writes it: kind, node, source and time.
+HOP = r"(?s)([^:]+): ([^:]+?)\. Source: (.*?)\. Date/Time: (.*?)\. <- "
+
+
 def event_stamp(messages: DataFrame, node_kind: str, node: str) -> DataFrame:
     """Prepend ``<kind>: <node>. Source: <source>. Date/Time: <ts>. <- `` to each message."""
     stamped = F.concat(
@@ -347,3 +351,29 @@ def event_param_counter(stamped: DataFrame, names: list[str], stored: dict[str,
     v = integer_or_null(F.col("value"))
     result = F.when(n == 0, F.col("value")).when(v.isNotNull(), (v + n).cast("string")).otherwise((n - 1).cast("string"))
     return joined.select("name", result.alias("value"))
+
+
+def redelivered(envelopes: DataFrame) -> DataFrame:
+    """Envelopes whose message_id an envelope with a lower seq already had: (seq, message_id, first_seq)."""
+    first = envelopes.groupBy("message_id").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("_last"))
+    repeated = first.where("_last > first_seq").drop("_last")
+    return envelopes.select("seq", "message_id").join(repeated, "message_id").where("seq > first_seq").select(
+        "seq", "message_id", "first_seq"
+    )
+
+
+def relay_hop_trace(stamped: DataFrame) -> DataFrame:
+    """The hops at the start of each stamped text, newest first, each beginning where the one before ended.
+
+    The first text that is not a hop ends the reading, so hops quoted within a message don't count.
+    """
+    hops = F.regexp_extract_all("stamped", F.lit(r"\G" + HOP), F.lit(0))
+    part = lambda i: F.regexp_extract("_hop", "^" + HOP, i)
+    return stamped.select("seq", F.posexplode(hops).alias("_i", "_hop")).select(
+        "seq",
+        (F.col("_i") + 1).alias("hop"),
+        part(1).alias("kind"),
+        part(2).alias("node"),
+        part(3).alias("source"),
+        part(4).alias("hop_time"),
+    )

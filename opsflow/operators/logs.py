@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsflow.functions.columns import trim_text
+
 SUMMARY_MARKER = "INFO o.a.j.r.Summariser: summary "
 # Summariser totals: "summary = N in HH:MM:SS = R/s Avg: A Min: B Max: C Err: E (P%)";
 # increments add "Active: X Started: Y Finished: Z". White space between tokens may vary.
@@ -33,6 +35,11 @@ PERCENTILES = (0.90, 0.95, 0.99)
 PERCENTILE_ACCURACY = 10_000
 
 ERROR_MARKERS = ("ERROR", "Traceback")
+TRACEBACK = "Traceback (most recent call last):"
+
+# Response times up to which a user is satisfied, and up to which they tolerate the wait.
+SATISFIED_MS = 500
+TOLERATED_MS = 1500
 
 
 def _groups(line: Column, rx: str, n: int) -> Column:
@@ -177,3 +184,62 @@ def log_error_counts(logs: DataFrame) -> DataFrame:
     return d.groupBy("log_group", "hour").agg(
         F.count("*").alias("events"), F.count_if("_err").alias("errors")
     ).select("log_group", "hour", F.col("events").cast("long"), F.col("errors").cast("long"))
+
+
+def loadtest_error_codes(samples: DataFrame) -> DataFrame:
+    """Failed samples per run, label and response code (null counts as ''), with their share of the label's failed
+    samples and of all its samples. A label without failures gives no row."""
+    codes = samples.groupBy("run_id", "label", F.coalesce("response_code", F.lit("")).alias("response_code")).agg(
+        F.count_if(~F.col("success")).alias("errors"), F.count("*").alias("_n")
+    )
+    totals = codes.groupBy("run_id", "label").agg(F.sum("errors").alias("_errors"), F.sum("_n").alias("_samples"))
+    return codes.where("errors > 0").join(totals, ["run_id", "label"]).select(
+        "run_id",
+        "label",
+        "response_code",
+        "errors",
+        (F.lit(100.0) * F.col("errors") / F.col("_errors")).alias("pct_of_errors"),
+        (F.lit(100.0) * F.col("errors") / F.col("_samples")).alias("pct_of_samples"),
+    )
+
+
+def loadtest_apdex(samples: DataFrame, satisfied_ms: int = SATISFIED_MS, tolerated_ms: int = TOLERATED_MS) -> DataFrame:
+    """Satisfaction score per run and label, from 0 to 1: successful samples count in full up to ``satisfied_ms`` and
+    half up to ``tolerated_ms``; slower, failed and untimed samples count as nothing."""
+    ok, elapsed = F.col("success"), F.col("elapsed_ms")
+    counts = samples.groupBy("run_id", "label").agg(
+        F.count_if(ok & (elapsed <= satisfied_ms)).alias("satisfied"),
+        F.count_if(ok & (elapsed > satisfied_ms) & (elapsed <= tolerated_ms)).alias("tolerated"),
+        F.count("*").alias("_n"),
+    )
+    return counts.select(
+        "run_id",
+        "label",
+        "satisfied",
+        "tolerated",
+        (F.col("_n") - F.col("satisfied") - F.col("tolerated")).alias("frustrated"),
+        ((F.col("satisfied") + F.col("tolerated") / 2) / F.col("_n")).alias("apdex"),
+    )
+
+
+def loadtest_timeline(samples: DataFrame) -> DataFrame:
+    """Each run minute by minute (UTC): samples, errors, mean time, active threads and bytes."""
+    minute = F.date_trunc("minute", event_time()).alias("minute")
+    return samples.groupBy("run_id", minute).agg(
+        F.count("*").alias("samples"),
+        F.count_if(~F.col("success")).alias("errors"),
+        F.avg("elapsed_ms").alias("avg_ms"),
+        F.count_distinct("thread_name").alias("threads"),
+        F.sum("bytes").alias("bytes"),
+    )
+
+
+def log_exceptions(logs: DataFrame) -> DataFrame:
+    """Exceptions per log group: the last line of each traceback, how often it occurred, and when first and last.
+
+    Each event is cut down to that line before copies of exported events are dropped."""
+    last_line = trim_text(F.substring_index(trim_text("message"), "\n", -1))
+    events = logs.where(F.col("message").contains(TRACEBACK)).select("event_id", "log_group", last_line.alias("error"), "ts_ms")
+    return events.distinct().groupBy("log_group", "error").agg(
+        F.count("*").alias("events"), F.min("ts_ms").alias("first_ts_ms"), F.max("ts_ms").alias("last_ts_ms")
+    )

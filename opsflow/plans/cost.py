@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.operators import cost as C
-from opsflow.plans.cost_ledger import read_ledger, run_ledger_job
+from opsflow.plans.cost_ledger import read_ledger, run_ledger_job, run_report_intake
 from opsflow.session import scratch_path
 from opsflow.sources.billing_files import scan_report_files
 from opsflow.sources.tables import read_table
@@ -110,3 +110,20 @@ def cost_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of all raw report files by header name, without the files that can't be read whole."""
     lines = scan_report_files(read_table(spark, tables_dir, "report_files")).where("problem is null")
     return lines.select("object_key", "line_no", "tag_name", "product_code", "usage_type", "unblended_cost", "currency_code", "pricing_currency")
+
+
+def cost_currency_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.cost_currency_conflicts(_lines(spark, tables_dir))
+
+
+def cost_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.cost_restatements(_lines(spark, tables_dir))
+
+
+def cost_tag_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.cost_tag_variants(retained_ledger(spark, tables_dir))
+
+
+def report_intake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take all raw report files into a fresh ledger folder and return what became of each file."""
+    return run_report_intake(spark, read_table(spark, tables_dir, "report_files"), scratch_path(spark, "report-intake"), AS_OF, DAYS)

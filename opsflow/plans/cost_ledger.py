@@ -27,7 +27,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsflow.functions.columns import MONEY, decimal_or_null
 from opsflow.operators import cost as C
+from opsflow.sources.billing_files import read_report_files, scan_report_files
 
 DEFAULT_TAG_KEY = "resourceTags/user:Name"
 
@@ -184,8 +186,56 @@ def run_ledger_job_on_files(
     """The billing job over the report files (plain or gzip CSV) under ``reports_root``, read by
     header name; lines already committed to the ledger are skipped. A file that can't be read is left out and
     listed in the ledger's ``unreadable`` folder; when it arrives whole, it is taken in."""
-    from opsflow.sources.billing_files import read_report_files
-
     lines = read_report_files(spark, reports_root, tag_header=tag_key)
     lines.where("problem is not null").select("object_key", "problem", "delivered_at").write.mode("append").parquet(f"{state_dir}/unreadable")
     return run_ledger_job(spark, lines.where("problem is null"), state_dir, as_of, days, tag_key)
+
+
+def run_report_intake(
+    spark: SparkSession,
+    files: DataFrame,
+    out_dir: str,
+    as_of: dt.date | str,
+    days: object = C.DEFAULT_RETENTION_DAYS,
+) -> DataFrame:
+    """Bring raw report files (object_key, delivered_at, body) into the ledger at ``out_dir``/ledger.
+
+    Returns one row per file: loaded, with its lines and cost, or rejected, with the reason. A file without a valid
+    date in its key is not opened. A file that can't be read whole adds nothing. Each file is read once: its lines go to
+    ``out_dir``/scan/readable=true, a damaged file's problem to readable=false. Rejected files are listed in
+    ``out_dir``/rejects.
+    """
+    date, undated = C.report_date_of("object_key")
+    catalog = files.select("object_key", "delivered_at", date.alias("report_date"), undated.alias("undated"))
+    scan = scan_report_files(files.where(undated.isNull()))
+    scan.withColumn("readable", F.col("problem").isNull()).write.partitionBy("readable").parquet(f"{out_dir}/scan")
+    stored = spark.read.schema(scan.schema.add("readable", "boolean")).parquet(f"{out_dir}/scan")
+    lines = stored.where("readable").drop("problem", "readable")
+    damaged = stored.where("not readable").select("object_key", "problem")
+
+    run_ledger_job(spark, lines.join(catalog.select("object_key", "delivered_at"), "object_key"), f"{out_dir}/ledger", as_of, days)
+
+    cost = decimal_or_null("unblended_cost")
+    sums = lines.groupBy("object_key").agg(
+        F.count("*").alias("lines"), F.count_if(cost != 0).alias("cost_lines"), F.sum(cost).cast(MONEY).alias("total_cost")
+    )
+    reason = F.coalesce("undated", F.when(F.col("problem").isNotNull(), F.lit("unreadable")))
+    outcome = (
+        catalog.join(damaged, "object_key", "left")
+        .join(sums, "object_key", "left")
+        .join(C.cost_currency(lines), "object_key", "left")
+        .withColumn("reason", reason)
+    )
+    outcome.where("reason is not null").select("object_key", "reason", "problem", "delivered_at").write.parquet(f"{out_dir}/rejects")
+    loaded = F.col("reason").isNull()
+    or_zero = lambda c, kind: F.when(loaded, F.coalesce(c, F.lit(0).cast(kind))).alias(c)
+    return outcome.select(
+        "object_key",
+        F.when(loaded, F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
+        "reason",
+        "report_date",
+        or_zero("lines", "long"),
+        or_zero("cost_lines", "long"),
+        or_zero("total_cost", MONEY),
+        "currency",
+    )

@@ -95,3 +95,31 @@ def text_artifact_upper(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_strip_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     templates = G.latest(_inv(spark, tables_dir), "launch_template").withColumnRenamed("v", "_v")
     return H.text_strip_blocks(templates)
+
+
+def fleet_shutdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.fleet_shutdown(_inv(spark, tables_dir))
+
+
+def release_rollout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roll every app's newest release out to its later stages, into a fresh folder, and return what each bucket holds."""
+    return run_release_rollout(_objects(spark, tables_dir), scratch_path(spark, "release-rollout"))
+
+
+def run_release_rollout(objects: DataFrame, out_dir: str) -> DataFrame:
+    """Write the newest releases to ``out_dir``/captured and what they put into later stages' buckets to ``out_dir``/restored.
+
+    Returns one row per object of a target bucket afterwards: new, overwritten or kept. Nothing is deleted.
+    """
+    spark = objects.sparkSession
+    manifest = O.manifests(O.newest_manifests(objects))
+    captured = O.object_snapshot(objects, manifest=manifest)
+    write_snapshot(captured, f"{out_dir}/captured")
+    captured = spark.read.schema(captured.schema).parquet(f"{out_dir}/captured")
+
+    targets = O.rollout_targets(manifest)
+    restored = targets.join(captured, ["app", "version", "base_bucket"]).select(
+        "app", "version", "bucket", "key", "body", "content_type", F.octet_length("body").cast("long").alias("size")
+    )
+    restored.write.parquet(f"{out_dir}/restored")
+    return O.rollout_result(targets, spark.read.parquet(f"{out_dir}/restored"), objects)

@@ -32,9 +32,11 @@ class RelayFrames:
     stamped: DataFrame
 
 
-def relay_frames(spark: SparkSession, tables_dir: str) -> RelayFrames:
+def relay_frames(spark: SparkSession, tables_dir: str, envelopes: DataFrame | None = None) -> RelayFrames:
+    """The steps of the relay over ``envelopes``, by default the whole table."""
+    envelopes = read_table(spark, tables_dir, "envelopes") if envelopes is None else envelopes
     config = RelayConfig.from_settings(read_table(spark, tables_dir, "hub_settings"), E.ALL_TARGETS)
-    classified = E.classified(read_table(spark, tables_dir, "envelopes"))
+    classified = E.classified(envelopes)
     extracted = E.event_extract(classified, read_table(spark, tables_dir, "stored_objects"), config.api_mode)
     guarded = E.event_loop_guard(extracted, config.node)
     stamped = E.event_stamp(guarded, config.node_kind, config.node)
@@ -257,3 +259,18 @@ def relay_delivery_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("day", "kind", "target_kind")
         .agg(F.count("*").alias("deliveries"), F.count_distinct("seq").alias("envelopes"))
     )
+
+
+def relay_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Envelopes that repeat an earlier message_id, and how many deliveries each caused again."""
+    envelopes = read_table(spark, tables_dir, "envelopes")
+    repeats = E.redelivered(envelopes)
+    frames = relay_frames(spark, tables_dir, envelopes.join(repeats.select("seq"), "seq", "left_semi"))
+    extra = deliveries(frames, E.DELIVERY_TARGETS).groupBy("seq").agg(F.count("*").alias("_n"))
+    return repeats.join(extra, "seq", "left").select(
+        "seq", "message_id", "first_seq", F.coalesce("_n", F.lit(0)).cast("long").alias("extra_deliveries")
+    )
+
+
+def relay_hop_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.relay_hop_trace(relay_frames(spark, tables_dir).stamped)

@@ -2,12 +2,14 @@
 
 import csv
 import datetime as dt
+import decimal
 import gzip
 import os
 
 from pyspark.sql import functions as F
 
 from opsflow.operators import cost as C
+from opsflow.plans.cost_ledger import read_ledger, run_report_intake
 from opsflow.sources.billing_files import REPORT_HEADERS, TAG_HEADER, read_report_files
 
 HEADERS = {"tag_name": TAG_HEADER, **REPORT_HEADERS}
@@ -105,3 +107,28 @@ def test_broken_files_are_left_out_and_the_rest_is_read(spark, tmp_path):
     run_ledger_job_on_files(spark, str(reports), state, "2026-03-04")
     assert sorted(r["cost"] for r in read_ledger(spark, state).collect()) == [3, 4]
     assert spark.read.parquet(f"{state}/unreadable").count() == 2
+
+
+def test_intake_rejects_bad_files_and_loads_the_others(spark, tmp_path):
+    at = dt.datetime(2026, 4, 20)
+    header = b"resourceTags/user:Name,lineItem/UnblendedCost,lineItem/CurrencyCode\n"
+    good = header + b"web,1.5,\nweb,0,EUR\ndb\n"
+    files = {
+        "20260420T000000Z/good.csv": good,
+        "20260420T000000Z/cut.csv.gz": gzip.compress(good * 1000)[:-20],
+        "20260420T000000Z/empty.csv": b"",
+        "20260431T000000Z/good.csv": good,
+        "undated.csv": good,
+    }
+    df = spark.createDataFrame([(k, at, bytearray(v)) for k, v in files.items()], "object_key string, delivered_at timestamp, body binary")
+    out = str(tmp_path)
+    day = at.date()
+    assert {r[0]: tuple(r)[1:] for r in run_report_intake(spark, df, out, "2026-05-01").collect()} == {
+        "20260420T000000Z/good.csv": ("loaded", None, day, 3, 1, decimal.Decimal("1.5"), "EUR"),
+        "20260420T000000Z/cut.csv.gz": ("rejected", "unreadable", day, None, None, None, None),
+        "20260420T000000Z/empty.csv": ("loaded", None, day, 0, 0, 0, None),
+        "20260431T000000Z/good.csv": ("rejected", "invalid_date", None, None, None, None, None),
+        "undated.csv": ("rejected", "no_date_segment", None, None, None, None, None),
+    }
+    assert [(r.tag, r.cost) for r in read_ledger(spark, f"{out}/ledger").collect()] == [("web", decimal.Decimal("1.5"))]
+    assert spark.read.parquet(f"{out}/rejects").count() == 3
