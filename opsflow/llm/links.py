@@ -81,7 +81,7 @@ def count_links(work: DataFrame, linked: Linked) -> DataFrame:
 
 
 def name_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Rows (id, node) with their number of links and the least id of their group.
+    """Rows (id, node) with their number of links, their group's ``component`` and its least id.
 
     Rows of the same node are copies and linked to each other. A row with a null node has no links and is
     a group of its own.
@@ -92,7 +92,7 @@ def name_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
         "node", "least_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component")
     )
     names = nodes.groupBy(F.col("component").alias("group")).agg(F.min("least_id").alias("group_id"))
-    named = nodes.join(names, F.col("component") == F.col("group")).select(F.col("node").alias("named"), "n_links", "group_id")
+    named = nodes.join(names, F.col("component") == F.col("group")).select(F.col("node").alias("named"), "n_links", "component", "group_id")
     return rows.join(named, F.col("node") == F.col("named"), "left").select(
-        "id", "node", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("group_id")).alias("group_id")
+        "id", "node", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("group_id")).alias("group_id"), "component"
     )

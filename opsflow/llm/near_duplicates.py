@@ -82,10 +82,10 @@ def near_duplicates(
     words: int = SHINGLE_WORDS,
     recall: float = RECALL,
 ) -> DataFrame:
-    """One row per document: id, node (hash of its text), n_links and group_id.
+    """One row per document: id, node (hash of its text), n_links, group_id and component.
 
     ``n_links`` is the number of other documents at least ``similarity`` alike, copies included; ``group_id`` is the
-    least id that can be reached from the document by such links. A text of fewer than ``words`` words is one
+    least id that can be reached from the document by such links, and ``component`` tells groups apart where ids repeat. A text of fewer than ``words`` words is one
     shingle. Null texts and texts without words have a null node, no links and a group of their own.
     """
     bands, rows = choose_bands(similarity, recall)
@@ -109,8 +109,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Documents without words are no duplicates and all stay; of rows that repeat both id and text one stays.
     """
     found = near_duplicates(docs, id_col, text_col)
-    # One row, and so one text, for the least id of each group.
-    first = found.where("node is not null and id <=> group_id").groupBy("id").agg(F.min("node").alias("node"))
+    # One row, and so one text, for the least id of each group. An id that repeats may belong to several groups.
+    first = found.where("node is not null and id <=> group_id").groupBy("component").agg(F.min("id").alias("id"), F.min("node").alias("node"))
     text = F.col(text_col)
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("doc_key"), F.xxhash64(text).alias("hash"), text.rlike(r"[^\x20\x09-\x0D]").alias("has_words"))
     kept = rows.where("has_words").join(first, F.col("doc_key").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("node")))
