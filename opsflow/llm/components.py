@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsflow.llm.totals import join_by_hot_key
 from opsflow.session import materialize
 
 
 def _to_least(pairs: DataFrame) -> DataFrame:
     """Each (u, v) with the least of u and all its v: columns u, v, least."""
     least = pairs.groupBy(F.col("u").alias("w")).agg(F.min("v").alias("least"))
-    return pairs.join(least, F.col("u") == F.col("w")).select("u", "v", F.least("u", "least").alias("least"))
+    return join_by_hot_key(pairs, least, "u", "w").select("u", "v", F.least("u", "least").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.llm.components import components
+from opsflow.llm.totals import join_by_hot_key
 from opsflow.session import materialize, ship_by_value
 
 ship_by_value(__name__)
@@ -31,7 +32,7 @@ def candidate_groups(buckets: DataFrame) -> DataFrame:
     """
     least = buckets.groupBy("bucket").agg(F.min(F.when(F.col("is_home"), F.col("node"))).alias("least"), F.min("node").alias("a"), F.max("node").alias("b"))
     shared = least.where("least is not null and a != b").select(F.col("bucket").alias("shared"), "least")
-    edges = buckets.join(shared, F.col("bucket") == F.col("shared")).select(F.col("node").alias("a"), F.col("least").alias("b"))
+    edges = join_by_hot_key(buckets, shared, "bucket", "shared").select(F.col("node").alias("a"), F.col("least").alias("b"))
     return components(edges)
 
 
@@ -62,7 +63,7 @@ def split_groups(groups: DataFrame, block_size: int) -> DataFrame:
     narrow rows afterwards, so that a large group is spread out before anything heavy is moved.
     """
     sizes = groups.groupBy(F.col("component").alias("whole")).agg(F.ceil(F.count("*") / block_size).cast("long").alias("blocks"))
-    placed = groups.join(sizes, F.col("component") == F.col("whole")).withColumn("block", F.pmod(F.xxhash64(F.col("node")), F.col("blocks")))
+    placed = join_by_hot_key(groups, sizes, "component", "whole").withColumn("block", F.pmod(F.xxhash64(F.col("node")), F.col("blocks")))
     work = placed.select("component", "node", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
     return work.select("component", "node", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
 
@@ -92,7 +93,7 @@ def name_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
         "node", "least_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component")
     )
     names = nodes.groupBy(F.col("component").alias("group")).agg(F.min("least_id").alias("group_id"))
-    named = nodes.join(names, F.col("component") == F.col("group")).select(F.col("node").alias("named"), "n_links", "component", "group_id")
+    named = join_by_hot_key(nodes, names, "component", "group").select(F.col("node").alias("named"), "n_links", "component", "group_id")
     return rows.join(named, F.col("node") == F.col("named"), "left").select(
         "id", "node", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("group_id")).alias("group_id"), "component"
     )

@@ -28,3 +28,12 @@ def running_totals(df: DataFrame, keys: list[str], order: str, value: Column, na
     within = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     total = F.col("_start") + F.coalesce(F.sum("_value").over(within), F.lit(0))
     return rows.join(starts, same).withColumn(name, total).drop("_block", "_value", "_at", "_start", *[f"_key_{i}" for i in range(len(keys))])
+
+
+def join_by_hot_key(rows: DataFrame, per_key: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` joined with a table of one row per key, found by an aggregation; both keys are longs.
+
+    Adaptive execution splits a hot key only where both sides of a join come straight from a shuffle. An
+    aggregated side already lies by its key and would get none, so the join is made on the inverted key.
+    """
+    return rows.join(per_key, F.bitwise_not(F.col(key)) == F.bitwise_not(F.col(name)))
