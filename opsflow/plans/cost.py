@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.operators import cost as C
-from opsflow.plans.cost_ledger import read_ledger, run_ledger_job, run_report_intake
+from opsflow.plans.cost_ledger import DEFAULT_TAG_KEY, read_ledger, run_ledger_job, run_report_intake
 from opsflow.session import scratch_path
 from opsflow.sources.billing_files import scan_report_files
 from opsflow.sources.tables import read_table
@@ -88,7 +88,11 @@ def ledger_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.ledger_export(retained_ledger(spark, tables_dir))
+    """One document per tag, written with the metadata block beside them and read back."""
+    out = scratch_path(spark, "ledger-export")
+    C.ledger_metadata(ledger_run_summary(spark, tables_dir), DEFAULT_TAG_KEY, DAYS).write.json(f"{out}/metadata")
+    C.ledger_export(retained_ledger(spark, tables_dir)).write.parquet(f"{out}/documents")
+    return spark.read.parquet(f"{out}/documents")
 
 
 def ledger_import(spark: SparkSession, tables_dir: str) -> DataFrame:

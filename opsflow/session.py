@@ -32,14 +32,16 @@ def build_session(master: str = "local[*]", app_name: str = "opsflow", shuffle_p
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting names a folder every executor can reach. Only when it is unset (a local
-    session, as in tests) is a fresh local folder created and set.
+    On a cluster the setting must name a folder every executor can reach; without it this fails. Only a
+    local session, as in tests, gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="opsflow-")
     sc.setCheckpointDir(configured)

@@ -8,6 +8,7 @@ start plus the number of distinct seqs counted, so a replay never counts twice.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +24,18 @@ def start_relay_stream(
     spark: SparkSession,
     landing_dir: str,
     schema: StructType,
-    objects: DataFrame,
+    read_objects: Callable[[], DataFrame],
     settings: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
+    """Deliver the envelopes that land in ``landing_dir``.
+
+    ``read_objects`` gives the object store's listing. It is called for every micro-batch, so that objects stored
+    after the start are found.
+    """
     config = RelayConfig.from_settings(settings, E.ALL_TARGETS)
     source = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
 
@@ -39,7 +45,7 @@ def start_relay_stream(
         classified.where(F.col("kind") == "invalid").select("seq", "received_at", "queue", "message_id", "body").write.mode(
             "append"
         ).parquet(f"{out_dir}/quarantine")
-        extracted = E.event_extract(classified, objects, config.api_mode)
+        extracted = E.event_extract(classified, read_objects(), config.api_mode)
         stamped = E.event_stamp(E.event_loop_guard(extracted, config.node), config.node_kind, config.node).persist()
         try:
             fan = E.event_fan_out(stamped, config.targets)

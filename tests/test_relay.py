@@ -3,9 +3,10 @@
 import datetime as dt
 import json
 
-from opsflow.functions.settings import numbered, numbered_targets
+from opsflow.functions.settings import numbered, numbered_targets, read_settings
 from opsflow.operators import events as E
 from opsflow.plans import relay as R
+from opsflow.streaming.relay import delivered, start_relay_stream
 
 T = dt.datetime(2026, 3, 1, 10, 0, 0, 1)
 
@@ -95,3 +96,32 @@ def test_relay_job_delivers_every_guarded_message_to_every_target(spark, sf01):
     assert out.count() == n_msgs * n_targets
     assert out.where(out.payload.contains("Date/Time")).count() == out.count()
     assert frames.stamped.where(frames.stamped.message.contains(frames.config.node)).count() == 0
+
+
+def test_the_stream_finds_objects_stored_after_its_start(spark, tmp_path):
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
+    settings = spark.createDataFrame([("NODE_NAME", "hub"), ("SQS_URL_1", "q"), *((f"OTHER_{i}", "x") for i in range(20))], "name string, value string")
+    schema = "seq long, received_at timestamp, queue string, message_id string, body string"
+    at = dt.datetime(2026, 3, 1)
+
+    def store_object(key, text):
+        rows = [("b", key, len(text), at, "e", None, text.encode())]
+        spark.createDataFrame(rows, "bucket string, key string, size long, last_modified timestamp, etag string, content_type string, body binary").write.mode("append").parquet(store)
+
+    for seq in (1, 2):
+        store_object(f"{seq}.txt", f"text {seq}")
+        body = '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"%d.txt"}}}]}' % seq
+        spark.createDataFrame([(seq, at, "q", str(seq), body)], schema).write.mode("append").parquet(landing)
+        if seq == 1:
+            read = lambda: spark.read.parquet(store)
+            query = start_relay_stream(spark, landing, spark.read.parquet(landing).schema, read, settings, str(tmp_path / "out"), str(tmp_path / "ckpt"), available_now=False)
+        query.processAllAvailable()
+    query.stop()
+    sent = {r["seq"]: r["payload"] for r in delivered(spark, str(tmp_path / "out")).collect()}
+    assert set(sent) == {1, 2} and all(f"text {seq}" in payload for seq, payload in sent.items())
+
+
+def test_only_the_relays_own_settings_are_read(spark):
+    rows = [("NODE_NAME", "hub"), ("SQS_URL_1", "q"), ("SQS_URL_X", "no"), ("PARAM_COUNTER_1", "hits"), ("hits", "7"), ("misses", "1"), (None, "x")]
+    values = read_settings(spark.createDataFrame(rows, "name string, value string"), ["SQS_URL"])
+    assert values == {"NODE_NAME": "hub", "SQS_URL_1": "q", "PARAM_COUNTER_1": "hits", "hits": "7"}
