@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from opsflow.operators import cost as C
 from opsflow.plans.cost_ledger import DEFAULT_TAG_KEY, read_ledger, run_ledger_job, run_report_intake
-from opsflow.session import scratch_path
+from opsflow.session import materialize, scratch_path
 from opsflow.sources.billing_files import scan_report_files
 from opsflow.sources.tables import read_table
 
@@ -81,17 +81,19 @@ def ledger_retain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = _lines(spark, tables_dir)
-    return C.ledger_run_summary(
-        C.file_catalog(lines), C.cost_currency(lines), unpruned_ledger(spark, tables_dir), AS_OF, DAYS
-    )
+    return _run_summary(_lines(spark, tables_dir), unpruned_ledger(spark, tables_dir))
+
+
+def _run_summary(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    return C.ledger_run_summary(C.file_catalog(lines), C.cost_currency(lines), ledger, AS_OF, DAYS)
 
 
 def ledger_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One document per tag, written with the metadata block beside them and read back."""
     out = scratch_path(spark, "ledger-export")
-    C.ledger_metadata(ledger_run_summary(spark, tables_dir), DEFAULT_TAG_KEY, DAYS).write.json(f"{out}/metadata")
-    C.ledger_export(retained_ledger(spark, tables_dir)).write.parquet(f"{out}/documents")
+    ledger = materialize(unpruned_ledger(spark, tables_dir))
+    C.ledger_metadata(_run_summary(_lines(spark, tables_dir), ledger), DEFAULT_TAG_KEY, DAYS).write.json(f"{out}/metadata")
+    C.ledger_export(C.ledger_retain(ledger, AS_OF, DAYS)).write.parquet(f"{out}/documents")
     return spark.read.parquet(f"{out}/documents")
 
 
