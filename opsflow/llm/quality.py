@@ -12,12 +12,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsflow.llm.text import line_count
 from opsflow.session import materialize, ship_by_value
 
 ship_by_value(__name__)
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+# Symbols for every 100 words: prose has hardly any, markup and garbled text one in most words or lines.
+MAX_SYMBOL_PERCENT = 10
+# A little over a third, so that a text of three lines may repeat one.
+MAX_DUP_LINE_PERCENT = 35
 REPEAT_WINDOW = 3
 MAX_HOST_RATE = 0.8
 # Rejected hosts are sent to all tasks up to this number and joined by a shuffle beyond it.
@@ -64,6 +69,11 @@ def fails_rules(measures: Column) -> Column:
     return (measures["n_words"] < MIN_WORDS) | (100 * measures["n_repeat_words"] > MAX_REPEAT_PERCENT * measures["n_words"])
 
 
+def looks_like_junk(measures: Column, n_lines: Column) -> Column:
+    """Too many symbols for its words, or too many lines that repeat an earlier one."""
+    return (100 * measures["n_symbols"] > MAX_SYMBOL_PERCENT * measures["n_words"]) | (100 * measures["n_dup_lines"] > MAX_DUP_LINE_PERCENT * n_lines)
+
+
 def host_rates(judged: DataFrame) -> DataFrame:
     """(host, n_docs, n_failed, rate) from rows (host, failed); ``rate`` is the expected failure rate given the prior.
 
@@ -85,11 +95,12 @@ def host_rates(judged: DataFrame) -> DataFrame:
 def judge_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source", max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
     """Rows (doc, measures, failed, kept): the document as a struct, its measures and the verdicts.
 
-    ``kept`` is false for a document that fails the rules and for every document of a host whose rate is above
+    ``failed`` documents break the rules on length and repeated passages or look like junk; all of them count
+    towards their host's rate. ``kept`` is false for a document that failed and for every document of a host whose rate is above
     ``max_host_rate``. A null or empty text fails; a document without a host is judged by its text alone.
     """
-    measured = docs.select(F.struct("*").alias("doc"), F.col(host_col).alias("host"), measure_texts(F.col(text_col)).alias("measures"))
-    measured = measured.withColumn("failed", fails_rules(F.col("measures")))
+    measured = docs.select(F.struct("*").alias("doc"), F.col(host_col).alias("host"), measure_texts(F.col(text_col)).alias("measures"), line_count(F.col(text_col)).alias("n_lines"))
+    measured = measured.withColumn("failed", fails_rules(F.col("measures")) | looks_like_junk(F.col("measures"), F.col("n_lines")))
     bad = materialize(host_rates(measured.select("host", "failed")).where(F.col("rate") > max_host_rate).select(F.col("host").alias("bad_host")))
     if bad.count() <= BROADCAST_HOSTS:
         bad = F.broadcast(bad)

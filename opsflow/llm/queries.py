@@ -63,7 +63,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def host_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdict of every document, its host's record included."""
     judged = quality.judge_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
-    return judged.select("doc.doc_id", "measures.*", F.col("failed").alias("base_failed"), "kept")
+    return judged.select("doc.doc_id", "measures.*", quality.fails_rules(F.col("measures")).alias("base_failed"), "kept")
 
 
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

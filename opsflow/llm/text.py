@@ -25,6 +25,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def line_count(text: Column) -> Column:
+    """Number of lines with a word in them as a long; a null text has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(rf"[^{SPACE}][^\n]*+")), F.lit(0)).cast("long")
+
+
 def utf8_size(text: Column) -> Column:
     """Bytes of the text in UTF-8; a null text has none."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")

@@ -97,3 +97,16 @@ def test_hosts_are_judged_by_shrunken_rates(spark):
     df = spark.createDataFrame([(i, t, h) for i, (h, t) in enumerate(rows)], "doc_id long, text string, source string")
     kept = {r["doc_id"] for r in quality.keep_good_documents(df).collect()}
     assert kept == {i for i, (h, t) in enumerate(rows) if t == good and h != "spam"}
+
+
+def test_texts_full_of_symbols_or_repeated_lines_are_rejected_and_count_against_their_host(spark):
+    plain_text = " ".join(f"w{i}" for i in range(60))
+    garbled = " ".join(f"w{i}&**" for i in range(60))
+    table = "\n".join(f"a{i} | b{i} c{i} d{i}" for i in range(20))
+    menu = plain_text + "\nhome\nnews" * 6
+    refrain = f"{plain_text}\n \nla la\nla la"
+    rows = [("fine", t) for t in (plain_text, garbled, table, menu, refrain)] + [("fine", plain_text)] * 40 + [("junk", garbled)] * 40 + [("junk", plain_text)]
+    df = spark.createDataFrame([(i, t, h) for i, (h, t) in enumerate(rows)], "doc_id long, text string, source string")
+    judged = {r["doc"]["doc_id"]: r for r in quality.judge_documents(df).collect()}
+    assert [judged[i]["failed"] for i in range(5)] == [False, True, True, True, False]
+    assert {i for i, r in judged.items() if r["kept"]} == {0, 4, *range(5, 45)}
