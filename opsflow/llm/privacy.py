@@ -1,6 +1,6 @@
 """Find personal data in texts, and the words around it that would still give it away.
 
-Emails, IP addresses, card and phone numbers are the protected entities. How often a term occurs next to an
+Emails, IP addresses, card and phone numbers are the protected entities. How often a term shares a text with an
 entity, against how often it occurs at all, estimates how much of the entity's information the term discloses:
 their pointwise mutual information as a share of the entity's own information content. Terms above one
 threshold are generalised, terms above a higher one removed.
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.llm.text import label_spans, match_spans, replace_spans
+from opsflow.llm.text import label_spans, let, match_spans, replace_spans
 from opsflow.session import materialize
 
 # A match starts where a run of address characters does, or where the last match ended.
@@ -25,6 +25,7 @@ TERM = r"[\p{L}\p{N}]+"
 
 CONTEXT_CHARS = 80
 MIN_CONTEXTS = 3
+DOUBT = 0.5  # pieces of evidence's worth of weight against a term
 GENERALISE_AT = 0.85
 REMOVE_AT = 0.95
 
@@ -53,67 +54,86 @@ def personal_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[label_spans(s, kind, i) for i, (kind, s) in enumerate(kinds.items())]))
 
 
-def _terms_around(text: Column, spans: Column) -> Column:
-    """For each span, its hash, a hash of its surroundings, and the whole terms within ``CONTEXT_CHARS`` of it.
+def _free_terms(text: Column, spans: Column) -> Column:
+    """All terms of a text that don't overlap personal data, as (start, end, term, word); ``word`` is the term's hash."""
+    placed = F.transform(match_spans(text, TERM), lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), F.lower(t["text"]).alias("term"), F.xxhash64(F.lower(t["text"])).alias("word")))
+    return F.filter(placed, lambda t: ~F.exists(spans, lambda p: (p["start"] < t["end"]) & (p["end"] > t["start"])))
 
-    Terms that overlap personal data are left out.
-    """
+
+def _surroundings(terms: Column, spans: Column) -> Column:
+    """For each span, its hash, a hash of its surroundings, and the words within ``CONTEXT_CHARS`` of it."""
 
     def around(s: Column) -> Column:
-        begin = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-        # One more character on either side shows whether a term is cut.
-        near = F.substring(text, begin + 1, s["end"] - begin + CONTEXT_CHARS + 1)
-        size = F.length(near)
-        placed = F.transform(
-            match_spans(near, TERM),
-            lambda t: F.struct((t["start"] + begin).alias("start"), (t["end"] + begin).alias("end"), F.lower(t["text"]).alias("term"), (t["start"] == 0).alias("at_start"), (t["end"] == size).alias("at_end")),
-        )
-        whole = F.filter(placed, lambda t: ~(t["at_start"] & (begin > 0)) & ~(t["at_end"] & (begin + size < F.length(text))))
-        free = F.filter(whole, lambda t: ~F.exists(spans, lambda p: (p["start"] < t["end"]) & (p["end"] > t["start"])))
-        return F.struct(F.xxhash64(s["text"]).alias("entity"), F.xxhash64(F.transform(free, lambda t: t["term"])).alias("context"), free.alias("terms"))
+        near = F.filter(terms, lambda t: (t["start"] >= s["start"] - CONTEXT_CHARS) & (t["end"] <= s["end"] + CONTEXT_CHARS))
+        return let(F.transform(near, lambda t: t["word"]), lambda words: F.struct(F.xxhash64(s["text"]).alias("entity"), F.xxhash64(words).alias("context"), words.alias("near")))
 
     return F.transform(spans, around)
 
 
-def disclosing_terms(near: DataFrame, docs: DataFrame, n_docs: int, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
-    """(entity, term, share): how much of an entity's information a term next to it discloses, from 0 to 1.
+def _share(chance: Column, information: Column) -> Column:
+    """How much of ``information`` is known to whoever expects the entity with probability ``chance``."""
+    return F.when(information > 0, F.greatest(1 + F.log(F.least(chance, F.lit(1.0))) / information, F.lit(0.0))).otherwise(0.0)
+
+
+def disclosing_words(held: DataFrame, docs: DataFrame, n_docs: int, least_share: float) -> DataFrame:
+    """(hash, word, share): how much of an entity's information a word in the same text discloses, from 0 to 1.
 
-    ``near`` has a row (doc, entity, context, term) for each term next to an entity, and ``docs`` all texts. A
-    term must stand next to the entity in ``min_contexts`` different surroundings, so that copies of one passage
-    are no evidence.
+    ``held`` has the texts with personal data (doc, hash, words, around), and ``docs`` all texts. Words count
+    wherever they stand in the text. Copies of one passage are one piece of evidence, and little evidence lowers
+    the share. A word seen with an entity only once must stand near it. Where an entity is too rare to tell, the
+    word must also go with personal data in general. Shares below ``least_share`` are left out.
     """
-    both = near.groupBy("entity", "term", "context", "doc").count().groupBy("entity", "term", "context").agg(F.count("*").alias("docs"))
-    both = both.groupBy("entity", "term").agg(F.sum("docs").alias("together"), F.count("*").alias("contexts")).where(F.col("contexts") >= min_contexts)
-    entities = near.select("entity", "doc").distinct().groupBy(F.col("entity").alias("e")).agg(F.count("*").alias("entity_docs"))
-    words = docs.select(F.explode(F.array_distinct(F.transform(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)), lambda w: F.xxhash64(w)))).alias("word"))
-    counted = words.groupBy("word").agg(F.count("*").alias("term_docs"))
-    rows = both.join(entities, F.col("entity") == F.col("e")).join(counted, F.xxhash64("term") == F.col("word"))
-    information = F.log(F.lit(float(max(n_docs, 2))) / F.col("entity_docs"))
-    chance = F.least(F.col("together") / F.col("term_docs"), F.lit(1.0))
-    share = F.when(information > 0, F.greatest(1 + F.log(chance) / information, F.lit(0.0))).otherwise(0.0)
-    return rows.select("entity", "term", share.alias("share"))
+    n = float(max(n_docs, 2))
+    entities = held.select("doc", "hash", F.inline("around")).groupBy("doc", "hash", "entity").agg(F.min("context").alias("context"), F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    sizes = entities.groupBy(F.col("entity").alias("e")).agg(F.count("*").alias("entity_docs"))
+    entities = entities.join(sizes, F.col("entity") == F.col("e")).drop("e")
+
+    counted = docs.select(F.explode(F.array_distinct(F.transform(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)), lambda w: F.xxhash64(w)))).alias("w"))
+    counted = counted.groupBy("w").agg(F.count("*").alias("word_docs"))
+    words = held.select(F.col("doc").alias("d"), F.explode("words").alias("word"))
+    private = words.groupBy(F.col("word").alias("p")).agg(F.count("*").alias("private_docs"))
+    stats = private.join(counted, F.col("p") == F.col("w")).drop("p")
+    words = words.join(stats, F.col("word") == F.col("w")).drop("w")
+
+    # A word in more texts than this can't reach the least share, even if it stands in all texts of the entity.
+    most = F.col("entity_docs") * F.pow(n / F.col("entity_docs"), F.lit(1 - least_share)) + 1
+    pairs = entities.join(words, (F.col("doc") == F.col("d")) & (F.col("word_docs") <= most))
+    pairs = materialize(pairs.select("hash", "entity", "word", "context", F.array_contains("near", F.col("word")).alias("is_near"), "entity_docs", "word_docs", "private_docs"))
+
+    seen = pairs.groupBy("entity", "word", "context").agg(F.count("*").alias("docs"), F.max("is_near").alias("is_near"), *[F.first(c).alias(c) for c in ("entity_docs", "word_docs", "private_docs")])
+    seen = seen.groupBy("entity", "word").agg(F.sum("docs").alias("together"), F.count("*").alias("contexts"), F.max("is_near").alias("is_near"), *[F.first(c).alias(c) for c in ("entity_docs", "word_docs", "private_docs")])
+    evidence = F.col("contexts") / (F.col("contexts") + DOUBT)
+    alone = _share(evidence * F.col("together") / F.col("word_docs"), F.log(n / F.col("entity_docs")))
+    pooled = _share(F.col("private_docs") / F.col("word_docs"), F.log(F.lit(n / max(held.count(), 1))))
+    share = F.when((F.col("contexts") >= MIN_CONTEXTS) | (F.col("private_docs") == F.col("word_docs")), alone).otherwise(F.least(alone, pooled))
+    shares = seen.where(F.col("is_near") | (F.col("contexts") > 1)).select(F.col("entity").alias("e"), F.col("word").alias("w"), share.alias("share")).where(F.col("share") >= least_share)
+    told = pairs.join(shares, (F.col("entity") == F.col("e")) & (F.col("word") == F.col("w")))
+    return told.groupBy("hash", "word").agg(F.max("share").alias("share"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", generalise_at: float = GENERALISE_AT, remove_at: float = REMOVE_AT) -> DataFrame:
     """One row per document: id, hash (of its text) and spans (start, order, end, kind, text), sorted by place.
 
-    Kinds are email, ip, card and phone, and ``general`` and ``removed`` for disclosing terms next to them. Places are in
-    code points of the whole text. A null or empty text has no spans; repeated rows get equal spans.
+    Kinds are email, ip, card and phone, and ``general`` and ``removed`` for terms that disclose one of them, at
+    every place in the text. Places are in code points of the whole text. A null or empty text has no spans;
+    repeated rows get equal spans.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("hash"), text.alias("text")).withColumn("base", personal_spans(F.col("text")))
-    around = F.when(F.size("base") > 0, _terms_around(F.col("text"), F.col("base")))
-    found = materialize(found.select("id", "hash", "base", around.alias("around")))
-    near = found.select("id", "hash", F.inline("around")).select(F.xxhash64("id", "hash").alias("doc"), "hash", "entity", "context", F.inline("terms")).drop("at_start", "at_end")
-    shares = disclosing_terms(near.select("doc", "entity", "context", "term"), docs.select(text.alias("text")), found.count()).where(F.col("share") >= generalise_at)
-    shares = materialize(shares.select(F.col("entity").alias("e"), F.col("term").alias("t"), "share"))
-    told = near.join(shares, (F.col("entity") == F.col("e")) & (F.col("term") == F.col("t")))
-    strongest = told.groupBy("hash", "start", "end", "term").agg(F.max("share").alias("share"))
-    removed = F.col("share") >= remove_at
-    span = F.struct("start", F.when(removed, 5).otherwise(4).alias("order"), "end", F.when(removed, "removed").otherwise("general").alias("kind"), F.col("term").alias("text"))
-    extra = strongest.groupBy(F.col("hash").alias("same")).agg(F.collect_list(span).alias("extra"))
-    joined = found.select("id", "hash", "base").join(extra, F.col("hash") == F.col("same"), "left")
-    return joined.select("id", "hash", F.when(F.col("extra").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "extra"))).alias("spans"))
+    found = found.withColumn("terms", F.when(F.size("base") > 0, _free_terms(F.col("text"), F.col("base"))))
+    found = materialize(found.select("id", "hash", "base", "terms"))
+    words = F.array_distinct(F.transform("terms", lambda t: t["word"]))
+    held = found.where(F.size("base") > 0).select(F.xxhash64("id", "hash").alias("doc"), "hash", words.alias("words"), _surroundings(F.col("terms"), F.col("base")).alias("around"))
+    told = disclosing_words(held, docs.select(text.alias("text")), found.count(), generalise_at)
+    told = told.groupBy(F.col("hash").alias("same")).agg(F.map_from_entries(F.collect_list(F.struct("word", "share"))).alias("shares"))
+
+    def mark(t: Column) -> Column:
+        removed = F.col("shares")[t["word"]] >= remove_at
+        return F.struct(t["start"].alias("start"), F.when(removed, 5).otherwise(4).alias("order"), t["end"].alias("end"), F.when(removed, "removed").otherwise("general").alias("kind"), t["term"].alias("text"))
+
+    extra = F.transform(F.filter("terms", lambda t: F.map_contains_key("shares", t["word"])), mark)
+    joined = found.join(told, F.col("hash") == F.col("same"), "left")
+    return joined.select("id", "hash", F.when(F.col("shares").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", extra))).alias("spans"))
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -91,6 +91,22 @@ def test_a_name_that_always_stands_by_an_address_is_removed(spark):
     assert clean[0] == "red  saw <email> the end red" and clean[10] == "the end of story 10"
 
 
+def _marked(spark, texts):
+    others = [f"the end of story {i}" for i in range(60)]
+    rows = privacy.find_personal_data(_frame(spark, texts + others)).where(F.col("id") < len(texts)).collect()
+    return [[(s["text"], s["kind"]) for s in r["spans"] if s["kind"] in ("general", "removed")] for r in sorted(rows, key=lambda r: r["id"])]
+
+
+def test_a_name_beside_an_address_in_its_only_text_is_generalised(spark):
+    assert _marked(spark, ["the story of Quillon q@example.org the end"]) == [[("quillon", "general")]]
+
+
+def test_a_name_far_from_the_address_is_found_and_marked_at_every_place(spark):
+    gap = " the end of story" * 20
+    far = [f"{w} Quillon{gap} {w} q@example.org{gap} Quillon" for w in ("1", "2", "3", "4")]
+    assert _marked(spark, far) == [[("quillon", "removed")] * 2] * 4
+
+
 def test_hosts_are_judged_by_shrunken_rates(spark):
     good = " ".join(f"w{i}" for i in range(60))
     rows = [("spam", "bad")] * 40 + [("spam", good)] + [("fine", good)] * 40 + [("small", "bad"), ("small", good), (None, good), (None, None)]
