@@ -1,19 +1,20 @@
-"""Find secrets in texts: known shapes first, then any long token that looks random.
+"""Find secrets in texts: known shapes first, then any stretch of a token that looks random.
 
 Two character models, first-order Markov chains over the characters of tokens, are trained from
-labelled samples: one on random strings and one on ordinary identifiers. A token whose log-likelihood
-ratio per character favours the random model is reported as a secret.
+labelled samples: one on random strings and one on ordinary identifiers. A stretch whose summed log-likelihood
+ratio favours the random model by enough is reported as a secret, however long the token around it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.llm.text import label_spans, match_spans, replace_spans
+from opsflow.llm.text import label_spans, let, match_spans, replace_spans
 
 # A named value; letters of the name in either case.
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -24,10 +25,14 @@ MIN_ASSIGNED = 6
 MIN_ACCESS = 20
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-# Whole runs of 20 or more characters of the alphabet.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+PART = "[A-Za-z0-9+]"
+LONG_TOKEN = 20
+# Below that length, only runs with a digit, a plus or a capital after the first character: the others are plain words.
+MIXED = rf"(?=[A-Za-z/_=-]*+[0-9+]|[A-Za-z/_=-][a-z/_=-]*+[A-Z]|[A-Za-z0-9+/_=-]{{{LONG_TOKEN}}})"
 SAMPLE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,}+"
 MIN_RATIO = 0.5
+# Summed ratio that a stretch needs: odds of three million to one, as a text has very many places to start at.
+MIN_SCORE = 15.0
 SAMPLE_TEXTS = 20_000
 FALLBACK = 5.0  # transitions' worth of weight for the characters' own frequencies
 
@@ -87,32 +92,78 @@ def train_ratios(samples: DataFrame) -> list[float]:
     return [round(float(x), 4) for x in np.log(chance[1] / chance[0]).ravel()]
 
 
-def randomness(token: Column, ratios: Sequence[float]) -> Column:
-    """Mean log-likelihood ratio per character; above 0 the token is more likely random than ordinary."""
+def _ratio_at(token: Column, ratios: Sequence[float]) -> Callable[[Column], Column]:
+    """The log-likelihood ratio of the token's character at a place from 2 on."""
     n = len(ALPHABET) + 1
     table = F.split(F.lit(" ".join(map(str, ratios))), " ").cast("array<double>")
+    return lambda i: F.element_at(table, _place(token.substr(i - 1, F.lit(1))) * n + _place(token.substr(i, F.lit(1))) + 1)
+
+
+def randomness(token: Column, ratios: Sequence[float]) -> Column:
+    """Mean log-likelihood ratio per character; above 0 the token is more likely random than ordinary."""
+    ratio = _ratio_at(token, ratios)
+    total = F.aggregate(F.sequence(F.lit(2), F.length(token)), F.lit(0.0), lambda total, i: total + ratio(i))
+    return F.when(F.length(token) > 1, total / (F.length(token) - 1)).otherwise(0.0)
+
+
+def random_stretches(token: Column, ratios: Sequence[float], min_score: float = MIN_SCORE) -> Column:
+    """Stretches (start, end) of a token of two or more characters whose summed ratio reaches ``min_score``.
+
+    A stretch ends at its highest sum, once the sum has fallen to 0 or by ``min_score``. It is widened to whole
+    parts between separators, so that no end of a secret is left.
+    """
+    ratio = _ratio_at(token, ratios)
     steps = F.sequence(F.lit(2), F.length(token))
+    none = F.array().cast("array<struct<start:int,end:int>>")
+
+    def state(total: Column, begin: Column, peak: Column, peak_at: Column, found: Column) -> Column:
+        return F.struct(total.alias("total"), begin.alias("begin"), peak.alias("peak"), peak_at.alias("peak_at"), found.alias("found"))
+
+    def close(acc: Column) -> Column:
+        before = F.regexp_replace(token.substr(F.lit(1), acc["begin"] + 1), f"{PART}+$", "")
+        after = F.regexp_extract(token.substr(acc["peak_at"] + 1, F.length(token)), f"^{PART}*", 0)
+        stretch = F.struct(F.length(before).alias("start"), (acc["peak_at"] + F.length(after)).alias("end"))
+        return F.when(acc["peak"] >= min_score, F.array_append(acc["found"], stretch)).otherwise(acc["found"])
+
+    def step(acc: Column, i: Column) -> Column:
+        def move(total: Column) -> Column:
+            fallen = (total <= 0) | (acc["peak"] - total >= min_score)
+            higher = state(total, acc["begin"], total, i, acc["found"])
+            lower = state(total, acc["begin"], acc["peak"], acc["peak_at"], acc["found"])
+            return F.when(fallen, state(F.lit(0.0), i, F.lit(0.0), i, close(acc))).when(total > acc["peak"], higher).otherwise(lower)
 
-    def add(total: Column, i: Column) -> Column:
-        before, char = _place(token.substr(i - 1, F.lit(1))), _place(token.substr(i, F.lit(1)))
-        return total + F.element_at(table, before * n + char + 1)
+        return let(acc["total"] + ratio(i), move)
 
-    return F.when(F.length(token) > 1, F.aggregate(steps, F.lit(0.0), add) / (F.length(token) - 1)).otherwise(0.0)
+    # No stretch has more than all gains together, which most words lack.
+    gains = F.aggregate(steps, F.lit(0.0), lambda total, i: total + F.greatest(ratio(i), F.lit(0.0)))
+    start = state(F.lit(0.0), F.lit(1), F.lit(0.0), F.lit(1), none)
+    return F.when(gains >= min_score, F.array_distinct(F.aggregate(steps, start, step, close))).otherwise(none)
 
 
 def find_secrets(text: Column, ratios: Sequence[float], min_ratio: float = MIN_RATIO) -> Column:
-    """All secrets of a text, sorted by place: those of known shape, and kind ``random`` where no other is.
+    """All secrets of a text, sorted by place: those of known shape, and kind ``random`` in what is left of it.
 
-    A null or empty text has none. Spans are (start, order, end, kind, text), in code points.
+    Long tokens that look random as a whole are reported whole, of others the stretches that do. A null or empty
+    text has none. Spans are (start, order, end, kind, text), in code points.
     """
+    # Shorter tokens can't reach the score, even with the highest ratio at every character.
+    shortest = 1 + math.ceil(MIN_SCORE / max(*ratios, 1e-3))
+    pattern = rf"(?<![A-Za-z0-9+/_=-]){MIXED}[A-Za-z0-9+/_=-]{{{min(shortest, LONG_TOKEN)},}}+"
+
+    def judge(t: Column) -> Column:
+        whole = (F.length(t["text"]) >= LONG_TOKEN) & (randomness(t["text"], ratios) >= min_ratio)
+        parts = F.transform(
+            random_stretches(t["text"], ratios),
+            lambda s: F.struct((t["start"] + s["start"]).alias("start"), (t["start"] + s["end"]).alias("end"), t["text"].substr(s["start"] + 1, s["end"] - s["start"]).alias("text")),
+        )
+        return F.when(whole, F.array(t)).otherwise(parts)
 
     def extend(known: Column) -> Column:
-        free = F.filter(match_spans(text, TOKEN), lambda t: ~F.exists(known, lambda k: (k["start"] < t["end"]) & (k["end"] > t["start"])))
-        random = F.filter(free, lambda t: randomness(t["text"], ratios) >= min_ratio)
+        blank = F.aggregate(known, F.coalesce(text, F.lit("")), lambda left, k: F.overlay(left, F.repeat(F.lit(" "), k["end"] - k["start"]), k["start"] + 1, k["end"] - k["start"]))
+        random = F.flatten(F.transform(match_spans(blank, pattern), judge))
         return F.array_sort(F.concat(known, label_spans(random, "random", 3)))
 
-    known = known_secrets(text)
-    return F.transform(F.array(known), extend)[0]
+    return let(known_secrets(text), extend)
 
 
 def scan_secrets(docs: DataFrame, text_col: str = "text", min_ratio: float = MIN_RATIO) -> DataFrame:

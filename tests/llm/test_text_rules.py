@@ -74,6 +74,17 @@ def test_character_models_tell_held_out_tokens_apart(spark):
     assert sum((r["r"] >= secrets.MIN_RATIO) == r["is_random"] for r in rows) >= 396
 
 
+def test_random_keys_are_found_behind_paths_and_known_secrets_and_when_short(spark):
+    rng = random.Random(4)
+    samples = [(_random_token(rng), True) for _ in range(300)] + [(_identifier(rng), False) for _ in range(300)]
+    ratios = secrets.train_ratios(spark.createDataFrame(samples, "token string, is_random boolean"))
+    path = "customer/order/total/report/daily/handler/request/session/"
+    access, key, short = "AKIA" + "Q7" * 8, _random_token(rng), _random_token(rng)[:16]
+    df = _frame(spark, [f"see {path}{key} end", f"see {access}/{key} end", f"see {short} end", f"see {path} end"])
+    found = {r["doc_id"]: [s["text"].strip("/") for s in r["s"]] for r in df.select("doc_id", secrets.find_secrets(F.col("text"), ratios).alias("s")).collect()}
+    assert found == {0: [key], 1: [access, key], 2: [short], 3: []}
+
+
 def test_without_samples_nothing_looks_random(spark):
     ratios = secrets.train_ratios(spark.createDataFrame([], "token string, is_random boolean"))
     df = spark.createDataFrame([("Zx9" * 10,)], "text string")
