@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsflow.llm import mixing, near_duplicates, packing, privacy, quality, repeated_text, secrets, sharding, urls, vectors
+from opsflow.llm import hard_negatives, mixing, near_duplicates, packing, privacy, quality, repeated_text, secrets, sequence_packing, sharding, urls, vectors, whitening
+from opsflow.llm.fixed_point import is_finite_vector, to_fixed_point
 from opsflow.llm.text import count_kind, spans_text, utf8_size, word_count
 from opsflow.sources.tables import read_table
 
@@ -89,3 +92,34 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once all passages of 200 bytes that occur twice are removed."""
     found = repeated_text.remove_repeated(read_table(spark, tables_dir, "documents"), with_text=False)
     return found.withColumnRenamed("id", "doc_id")
+
+
+def white_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitened values of all embeddings on the principal components of their fixed-point form."""
+    vectors = read_table(spark, tables_dir, "embeddings").where(is_finite_vector(F.col("embedding")))
+    rows = vectors.select("vec_id", to_fixed_point(F.col("embedding"), 1024, 100_000).alias("x"))
+    white = whitening.whiten_vectors(rows, "vec_id", "x")
+    return white.select("id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("place", "whitened")).select(
+        F.col("id").alias("vec_id"),
+        (F.col("place") + 1).alias("component"),
+        "n",
+        F.col("deviation").cast("long").alias("deviation"),
+        "whitened",
+        F.col("explained")[F.col("place")].alias("explained"),
+        "identity_error",
+    )
+
+
+def token_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every piece of every tokenised document in sequences of 2,048 tokens, with a checksum of its ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = sequence_packing.pack_sequences(read_table(spark, tables_dir, "documents"), tokenizer)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def hard_negative_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, with the label of every seventh moved on by one to stand for label noise."""
+    vectors = read_table(spark, tables_dir, "embeddings").where(is_finite_vector(F.col("embedding")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = vectors.select("vec_id", label.alias("label"), to_fixed_point(F.col("embedding"), 256).alias("embedding"))
+    return hard_negatives.mine_hard_negatives(rows, "vec_id % 100 = 0")
