@@ -13,12 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsflow.llm.tokens import ID_BYTES, TokenIds, read_ranks
-from opsflow.llm.totals import running_totals
-from opsflow.session import scratch_path, ship_by_value
+from opsflow.session import materialize, scratch_path, ship_by_value
 
 ship_by_value(__name__)
 ship_by_value("opsflow.llm.tokens")
@@ -91,23 +91,17 @@ def place_table(fillings: list[tuple[int, dict[int, int]]]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["key", "sequence", "pieces", "offset"]).sort_values("key", ignore_index=True)
 
 
-def _place(length: pd.Series, rank: pd.Series, table: pd.DataFrame) -> pd.DataFrame:
-    key = length.to_numpy() * _RANKS + rank.to_numpy()
-    row = table.iloc[np.searchsorted(table["key"].to_numpy(), key, side="right") - 1]
-    nth = key - row["key"].to_numpy()
-    pieces = row["pieces"].to_numpy()
-    return pd.DataFrame({"sequence_id": row["sequence"].to_numpy() + nth // pieces, "offset": row["offset"].to_numpy() + nth % pieces * length.to_numpy()})
-
-
 def _cut(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], room: int) -> Iterator[pa.RecordBatch]:
-    """Pieces of the documents, each ended by END_OF_DOCUMENT. If a document needs several, all but the first are full."""
-    encoder = TokenIds(ranks)
-    names = ["piece", "start", "length", "ids"]
-    types = [pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+    """Pieces of the documents, each ended by END_OF_DOCUMENT. If a document needs several, all but the first are full.
+
+    ``task`` and ``nth`` number the pieces of a length: ``nth`` counts those of this task from 0. Their ids are compressed.
+    """
+    encoder, task, seen = TokenIds(ranks), TaskContext.get().partitionId(), np.zeros(room + 1, dtype=np.int64).tolist()
+    types = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "packed_ids": pa.binary(), "task": pa.int32(), "nth": pa.int64()}
 
     def send(docs: list[int], rows: list[tuple], ids: pa.Array) -> pa.RecordBatch:
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(docs)), *columns], ["doc_id", *names])
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types.values(), strict=True)]
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(docs)), *columns], ["doc_id", *types])
 
     for batch in batches:
         docs, rows, size = [], [], 0
@@ -117,7 +111,8 @@ def _cut(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], room: int)
             starts = [0, *range((total - 1) % room + 1, total, room)]
             for piece, (start, end) in enumerate(zip(starts, [*starts[1:], total], strict=True)):
                 docs.append(doc)
-                rows.append((piece, start, end - start, ids[start * ID_BYTES : end * ID_BYTES]))
+                rows.append((piece, start, end - start, pa.compress(ids[start * ID_BYTES : end * ID_BYTES], "zstd", asbytes=True), task, seen[end - start]))
+                seen[end - start] += 1
                 size += (end - start) * ID_BYTES
                 if size >= BATCH_BYTES:
                     yield send(docs, rows, batch["doc_id"])
@@ -126,30 +121,42 @@ def _cut(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], room: int)
             yield send(docs, rows, batch["doc_id"])
 
 
+def _place(batches: Iterator[pa.RecordBatch], table: pd.DataFrame) -> Iterator[pa.RecordBatch]:
+    """Sequence and offset of pieces by their rank among the pieces of their length, and their ids unpacked."""
+    keys, sequences, pieces, offsets = (table[c].to_numpy() for c in ("key", "sequence", "pieces", "offset"))
+    for batch in batches:
+        length = batch["length"].to_numpy()
+        key = length * _RANKS + batch["rank"].to_numpy()
+        row = np.searchsorted(keys, key, side="right") - 1
+        nth = key - keys[row]
+        ids = [pa.decompress(p.as_buffer(), n * ID_BYTES, "zstd", asbytes=True) for p, n in zip(batch["packed_ids"], length.tolist(), strict=True)]
+        columns = {c: batch[c] for c in ("doc_id", "piece", "start", "length")}
+        columns |= {"ids": pa.array(ids, pa.binary()), "sequence_id": sequences[row] + nth // pieces[row], "offset": offsets[row] + nth % pieces[row] * length}
+        yield pa.RecordBatch.from_pydict(columns)
+
+
 def pack_sequences(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per piece: doc_id, piece, start, length, ids, sequence_id, offset; each sequence lies in one partition, in order.
+    """One row per piece: doc_id, piece, start, length, ids, sequence_id, offset.
 
     ``ids`` are the piece's token ids as little-endian unsigned 32-bit numbers; every document ends with the id 0. Only
     documents longer than a sequence are cut, and of their pieces only the first may be shorter than a sequence. ``start`` counts
     the document's ids before the piece, ``offset`` the ids before it in its sequence. A null text is an empty one,
     and repeated rows are packed each time. Other columns of ``docs`` are left out. The pieces are stored once in the
-    shared checkpoint folder, so that no text is tokenised twice.
+    shared checkpoint folder, so that no text is tokenised twice, and moved once.
     """
     spark = docs.sparkSession
     ranks = read_ranks(tokenizer_file)
     own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    schema = f"doc_id {own.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids binary"
+    doc = f"doc_id {own.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long"
+    schema = f"{doc}, packed_ids binary, task int, nth long"
     stored = scratch_path(spark, "token-pieces")
     own.mapInArrow(lambda batches: _cut(batches, ranks, sequence_tokens), schema).write.parquet(stored)
     pieces = spark.read.schema(schema).parquet(stored)
-    # At most one row per length, whatever the size of the corpus.
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    # One row per task and length; their totals, one row per length, make the plan.
+    numbers = materialize(pieces.groupBy("task", "length").count())
+    counts = {r["length"]: r["n"] for r in numbers.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     table = place_table(best_two_fit(counts, sequence_tokens))
-    placed = running_totals(pieces.withColumn("order", F.xxhash64("doc_id", "piece", "ids")), ["length"], "order", F.lit(1), "rank", n_rows=sum(counts.values()))
-    place = F.pandas_udf(lambda length, rank: _place(length, rank, table), "sequence_id long, offset long")
-    found = placed.withColumn("place", place("length", F.col("rank").cast("long")))
-    return (
-        found.select("doc_id", "piece", "start", "length", "ids", "place.*")
-        .repartition("sequence_id")
-        .sortWithinPartitions("sequence_id", "offset")
-    )
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = numbers.select("task", "length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first"))
+    ranked = pieces.join(firsts, ["task", "length"]).withColumn("rank", F.col("first") + F.col("nth"))
+    return ranked.mapInArrow(lambda batches: _place(batches, table), f"{doc}, ids binary, sequence_id long, offset long")
