@@ -240,10 +240,19 @@ def ledger_upsert(ledger: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.unionByName(fresh.select(*ledger.columns))
 
 
+def delivery_updates(lines: DataFrame) -> DataFrame:
+    """:func:`ledger_updates` for files that may be delivered again under their key: each delivery counts by itself."""
+    keys = ["object_key", "delivered_at", *LEDGER_COLUMNS[:-1]]
+    return dated_clean(lines).groupBy(*keys).agg(F.sum("cost").cast(MONEY).alias("cost"))
+
+
 def ledger_merge(ledger: DataFrame, updates: DataFrame) -> DataFrame:
-    """Order-insensitive upsert: each (tag, date) keeps the rows of the latest delivered file among
-    the ledger's own source and the updates, so late or replayed files land where they belong."""
-    return ledger_from_updates(ledger.unionByName(updates.select(*ledger.columns)))
+    """Order-insensitive upsert: each (tag, date) keeps the rows of the latest delivery among the ledger's own source
+    and the updates, so late or replayed files land where they belong. Of one delivery, the updates count."""
+    both = ledger.withColumn("_new", F.lit(False)).unionByName(updates.select(*ledger.columns, F.lit(True).alias("_new")))
+    order = F.struct("delivered_at", "object_key", "_new")
+    latest = both.groupBy(*LEDGER_KEY).agg(F.max(order).alias("_latest"))
+    return both.join(latest, LEDGER_KEY).where(order == F.col("_latest")).drop("_new", "_latest")
 
 
 def retention_days(days: object) -> int:

@@ -2,8 +2,8 @@
 
 Layout of a ledger folder (all Parquet, written by Spark so any shared file system works):
 
-* ``lines/``   - the report lines a run took in, with the columns that the ledger needs.
-* ``files/``   - the files these lines belong to, with date, reject reason and currency.
+* ``lines/``   - the report lines a run took in, with the columns that the ledger needs, by hash bucket of their file.
+* ``files/``   - the file deliveries these lines belong to, with the number and fingerprint of all their lines so far.
 * ``rejects/`` - the quarantined lines of those files, with the reason.
 * ``ledger/``  - the whole content of each date the run changed (partitioned by report_date).
 * ``dates/``   - which dates the run rewrote, and whether each is still retained.
@@ -13,9 +13,13 @@ Layout of a ledger folder (all Parquet, written by Spark so any shared file syst
 Every folder is partitioned by ``batch`` (the run number) and ``attempt`` (a fresh id per try), so
 a run that stops half-way and is tried again never mixes with or deletes the earlier try's files.
 A reader only looks at (batch, attempt) pairs that have a summary, and takes, for each date, the
-newest committed batch that wrote it. A replayed line changes nothing: lines already committed are
-skipped. When further lines of a known file arrive, the file is summed up again from all its lines, so
-it counts the same in one piece or in many.
+newest committed batch that wrote it.
+
+A delivery is a file together with its delivery time. One that a run brings unchanged is known by its fingerprint and
+skipped. Further lines of a delivery are added to its earlier ones, so it counts the same in one piece or in many; only then
+are old lines read, from the buckets of such files and the runs since they first came. A file delivered again later is a
+new delivery, which replaces the costs of every tag it has. If a delivery's line comes with another content, the
+file was written again, and its earlier lines no longer count.
 """
 
 from __future__ import annotations
@@ -24,11 +28,12 @@ import datetime as dt
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.functions.columns import MONEY, decimal_or_null
 from opsflow.operators import cost as C
+from opsflow.session import materialize
 from opsflow.sources.billing_files import read_report_files, scan_report_files
 
 DEFAULT_TAG_KEY = "resourceTags/user:Name"
@@ -39,6 +44,10 @@ LINE_SCHEMA = (
 )
 _LINE_COLUMNS = [c.split()[0] for c in LINE_SCHEMA.split(", ")]
 
+DELIVERY = ["object_key", "delivered_at"]
+FILE_BUCKETS = 64
+_FILE_SCHEMA = "object_key string, delivered_at timestamp, n_lines long, fingerprint long, bucket int, since int, batch int, attempt string"
+
 _LEDGER_STORE = ["tag", "report_date", "product", "usage_type", "cost", "delivered_at", "object_key"]
 
 
@@ -84,11 +93,67 @@ def current_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
     return store.join(latest, ["report_date", "batch", "attempt"], "left_semi").select(*_LEDGER_STORE)
 
 
-def committed_lines(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The report lines that committed runs took in."""
+def _line_hash() -> Column:
+    return F.xxhash64(*_LINE_COLUMNS, *[F.col(c).isNull() for c in _LINE_COLUMNS])
+
+
+def fingerprints(lines: DataFrame) -> DataFrame:
+    """One row per delivery: the number and fingerprint of its distinct lines, in any order."""
+    distinct = lines.select(*DELIVERY, "line_no", _line_hash().alias("hash")).distinct()
+    return distinct.groupBy(*DELIVERY).agg(F.count("*").alias("n_lines"), F.bit_xor("hash").alias("fingerprint"))
+
+
+def known_deliveries(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every delivery that committed runs took in, as of the last run that changed it. Its lines are those of the runs from ``since`` on."""
+    runs = committed_runs(spark, state_dir).select("batch", "attempt")
+    files = _read(spark, f"{state_dir}/files", _FILE_SCHEMA).join(runs, ["batch", "attempt"], "left_semi")
+    return files.groupBy(*DELIVERY).agg(F.max_by(F.struct("n_lines", "fingerprint", "bucket", "since"), "batch").alias("f")).select(*DELIVERY, "f.*")
+
+
+def stored_lines(spark: SparkSession, state_dir: str, deliveries: DataFrame) -> DataFrame:
+    """The committed lines of some known deliveries. Only the folders of their buckets and runs are read."""
+    found = deliveries.groupBy("bucket").agg(F.min("since").alias("since")).collect()
+    lines = _read(spark, f"{state_dir}/lines", f"{LINE_SCHEMA}, batch int, attempt string, bucket int")
+    there = F.lit(False)
+    for row in found:
+        there = there | ((F.col("bucket") == row["bucket"]) & (F.col("batch") >= row["since"]))
     runs = committed_runs(spark, state_dir).select("batch", "attempt")
-    lines = _read(spark, f"{state_dir}/lines", f"{LINE_SCHEMA}, batch int, attempt string")
-    return lines.join(runs, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+    own = deliveries.select(*DELIVERY, "since")
+    lines = lines.where(there).join(runs, ["batch", "attempt"], "left_semi")
+    return lines.join(own, DELIVERY).where("batch >= since").select(*_LINE_COLUMNS)
+
+
+def take_in_lines(spark: SparkSession, lines: DataFrame, state_dir: str, batch: int, attempt: str) -> tuple[DataFrame, DataFrame]:
+    """Store what is new in ``lines`` and return (the new lines, all lines of the deliveries they belong to)."""
+    lines = lines.select(*_LINE_COLUMNS)
+    known = known_deliveries(spark, state_dir)
+    changed = materialize(fingerprints(lines).join(known, [*DELIVERY, "n_lines", "fingerprint"], "left_anti"))
+    begun = materialize(known.join(changed, DELIVERY, "left_semi"))
+    new, old, since = lines.join(changed, DELIVERY, "left_semi"), None, F.lit(batch)
+    rewritten = begun.select(*DELIVERY).limit(0)
+    if not begun.isEmpty():
+        old = materialize(stored_lines(spark, state_dir, begun))
+        seen = old.select(*DELIVERY, "line_no", _line_hash().alias("hash"))
+        fresh = new.withColumn("hash", _line_hash()).join(seen, [*DELIVERY, "line_no", "hash"], "left_anti")
+        rewritten = materialize(fresh.join(seen.select(*DELIVERY, "line_no"), [*DELIVERY, "line_no"], "left_semi").select(*DELIVERY).distinct())
+        # A file that was written again counts as it came, also where its lines stayed the same.
+        new = fresh.drop("hash").join(rewritten, DELIVERY, "left_anti").unionByName(new.join(rewritten, DELIVERY, "left_semi"))
+    bucket = F.pmod(F.xxhash64("object_key"), F.lit(FILE_BUCKETS)).cast("int")
+    run = [F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt")]
+    # Few files per bucket, while the lines of a large report stay spread.
+    placed = new.select("*", *run, bucket.alias("bucket")).hint("rebalance", "bucket")
+    placed.write.mode("append").partitionBy("batch", "attempt", "bucket").parquet(f"{state_dir}/lines")
+    stored = _read(spark, f"{state_dir}/lines", f"{LINE_SCHEMA}, batch int, attempt string, bucket int")
+    new = stored.where((F.col("batch") == batch) & (F.col("attempt") == attempt)).select(*_LINE_COLUMNS)
+    whole = new
+    if old is not None:
+        whole = new.unionByName(old.join(rewritten, DELIVERY, "left_anti").join(new.select(*DELIVERY).distinct(), DELIVERY, "left_semi"))
+        kept = begun.join(rewritten, DELIVERY, "left_anti").select(*DELIVERY, "since")
+        files = fingerprints(whole).join(kept, DELIVERY, "left").withColumn("since", F.coalesce("since", since))
+    else:
+        files = changed.withColumn("since", since)
+    files.select(*DELIVERY, "n_lines", "fingerprint", bucket.alias("bucket"), "since", *run).write.mode("append").partitionBy("batch", "attempt").parquet(f"{state_dir}/files")
+    return new, whole
 
 
 def run_ledger_job(
@@ -112,28 +177,22 @@ def run_ledger_job(
     def tagged(df: DataFrame) -> DataFrame:
         return df.withColumn("batch", F.lit(batch)).withColumn("attempt", F.lit(attempt))
 
-    known = committed_lines(spark, state_dir)
-    fresh = lines.select(*_LINE_COLUMNS).join(known.select("object_key", "line_no"), ["object_key", "line_no"], "left_anti")
-    tagged(fresh).write.mode("append").partitionBy("batch", "attempt").parquet(f"{state_dir}/lines")
-    stored = _read(spark, f"{state_dir}/lines", f"{LINE_SCHEMA}, batch int, attempt string")
-    fresh = stored.where((F.col("batch") == batch) & (F.col("attempt") == attempt)).drop("batch", "attempt")
-    touched_files = fresh.select("object_key").distinct()
-    new_lines = fresh.unionByName(known.join(touched_files, "object_key", "left_semi"))
+    fresh, new_lines = take_in_lines(spark, lines, state_dir, batch, attempt)
     merged = updates = summary = None
     try:
-        catalog = C.file_catalog(new_lines)
-        currencies = C.cost_currency(new_lines)
-        files = catalog.join(currencies, "object_key", "left")
-        tagged(files).write.mode("append").partitionBy("batch", "attempt").parquet(f"{state_dir}/files")
+        # Of a file delivered twice in one run, the later delivery is the one to report on.
+        newest = new_lines.groupBy("object_key").agg(F.max("delivered_at").alias("delivered_at"))
+        reported = new_lines.join(newest, DELIVERY, "left_semi")
+        catalog = C.file_catalog(reported)
+        currencies = C.cost_currency(reported)
 
         tagged(C.cost_scan_rejects(fresh)).write.mode("append").partitionBy("batch", "attempt").parquet(
             f"{state_dir}/rejects"
         )
 
         # Aggregated per file, date and dimensions: far smaller than the lines, and used three times.
-        updates = C.ledger_updates(new_lines).persist(StorageLevel.MEMORY_AND_DISK)
-        others = current_ledger(spark, state_dir).join(touched_files, "object_key", "left_anti")
-        merged = C.ledger_merge(others, updates).persist(StorageLevel.MEMORY_AND_DISK)
+        updates = C.delivery_updates(new_lines).persist(StorageLevel.MEMORY_AND_DISK)
+        merged = C.ledger_merge(current_ledger(spark, state_dir), updates).persist(StorageLevel.MEMORY_AND_DISK)
         cutoff = C.retention_cutoff(as_of, days)
         changed = updates.select("report_date").distinct()
         expired = merged.where(F.col("report_date") < F.lit(cutoff)).select("report_date").distinct()

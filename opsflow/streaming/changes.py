@@ -118,6 +118,7 @@ def replicate_step(
     open_batches: DataFrame,
     counts: DataFrame,
     watermark_us: int | None,
+    end_us: int | None = None,
     debounce_seconds: int = D.DEBOUNCE_SECONDS,
     max_size: int = D.BATCH_MAX_SIZE,
     idle_seconds: int = D.BATCH_IDLE_SECONDS,
@@ -125,7 +126,7 @@ def replicate_step(
 ) -> dict[str, DataFrame]:
     """Run the replication steps on final change rows, continuing from the carried state.
 
-    ``watermark_us`` None means the input has ended. Returns the new actions and flushed batches
+    ``watermark_us`` None means the input has ended, with its greatest time ``end_us``. Returns the new actions and flushed batches
     and the next state (anchors, mirror, open, counts). ``keep(kind, df)`` may store a result that
     several later steps reuse and return the stored copy, so it is computed once.
     """
@@ -149,7 +150,7 @@ def replicate_step(
     invalidations = actions.select("site", "seq", "step", "rel_path", "action", "invalidate", "ts").unionByName(
         _synthetic_open_rows(open_batches)
     )
-    cut = keep("cut", D.cut_batches(invalidations, max_size, idle_seconds, watermark_us is not None, counts))
+    cut = keep("cut", D.cut_batches(invalidations, end_us if watermark_us is None else watermark_us, max_size, idle_seconds, watermark_us is not None, counts))
     flushed = cut.where(F.col("reason") != "open")
     next_open = cut.where(F.col("reason") == "open").select(
         "site", F.expr("substr(path, 2)").alias("rel_path"), F.unix_micros("flushed_at").alias("last_ts_us")
@@ -217,7 +218,7 @@ class ChangeStreamState:
             ts_us = F.unix_micros("ts")
             ready, pending = rows.where(ts_us < watermark), rows.where(ts_us >= watermark)
         out = replicate_step(
-            ready, state["anchors"], state["mirror"], state["open"], state["counts"], watermark, keep=self.keep(epoch)
+            ready, state["anchors"], state["mirror"], state["open"], state["counts"], watermark, max_ts, keep=self.keep(epoch)
         )
         out["pending"] = pending
         for kind in ("pending", "batches", "anchors", "mirror", "open", "counts"):

@@ -46,8 +46,8 @@ def filter_rows(rows):
     return out
 
 
-def sync(rows, replica, window_s=5, max_size=15, idle_s=20):
-    """Returns (actions, mirror, batches) following the rules one row at a time in event order."""
+def sync(rows, replica, until, window_s=5, max_size=15, idle_s=20):
+    """Returns (actions, mirror, batches) following the rules one row at a time in event order, until the time ``until``."""
     rows = sorted(rows, key=lambda r: (r["ts"], r["seq"], r["step"]))
     anchor, kept = {}, []
     for r in rows:
@@ -96,5 +96,6 @@ def sync(rows, replica, window_s=5, max_size=15, idle_s=20):
                     batch = []
         if batch:
             n += 1
-            batches += [(site, n, q, "end", None) for q in batch]
+            idle = (until - last).total_seconds() > idle_s
+            batches += [(site, n, q, *(("idle", last + dt.timedelta(seconds=idle_s)) if idle else ("end", None))) for q in batch]
     return actions, state, batches

@@ -1,6 +1,7 @@
 """Billing ledger: hand-worked cases on small built lines, plus laws on the sample tables."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -161,6 +162,40 @@ def test_a_file_in_two_parts_gives_the_ledger_of_the_whole(spark, tmp_path):
     assert ledger(str(tmp_path / "parts")) == ledger(str(tmp_path / "whole")) == [("a", 15), ("b", 7)]
 
 
+def test_a_file_delivered_again_replaces_its_old_lines(spark, tmp_path):
+    key, other = "r-20260310T000000Z.csv", "s-20260311T000000Z.csv"
+    ledger = lambda: sorted((r["tag"], str(r["report_date"]), r["cost"]) for r in read_ledger(spark, str(tmp_path)).collect())
+    run = lambda rows: run_ledger_job(spark, _report_lines(spark, rows), str(tmp_path), "2026-03-14").first()
+    run([(key, 1, "a", "10", "USD", 11), (key, 2, "a", "10", "USD", 11), (key, 3, "b", "4", "USD", 11), (other, 1, "a", "8", "USD", 12)])
+    again = [(key, n, "a", "1", "USD", 13) for n in (1, 2, 3)]
+    run(again[:2])
+    run(again)
+    # A tag that the new delivery lacks keeps its cost.
+    want = [("a", "2026-03-10", 3), ("a", "2026-03-11", 8), ("b", "2026-03-10", 4)]
+    assert ledger() == want
+    # The old delivery arrives late, and both come once more in one run: nothing changes.
+    run([(key, 1, "a", "10", "USD", 11), (key, 2, "a", "10", "USD", 11), *again])
+    assert ledger() == want
+    # Other contents under the same delivery time: the file was written again, and is shorter now.
+    run([(key, 1, "a", "2", "USD", 13)])
+    assert ledger() == [("a", "2026-03-10", 2), *want[1:]]
+
+
+def test_a_run_reads_only_the_buckets_and_runs_of_files_it_continues(spark, tmp_path):
+    from opsflow.plans import cost_ledger as L
+
+    state = str(tmp_path)
+    day = lambda n, line: (f"r{n}-20260310T000000Z.csv", line, "a", "1", "USD", 11)
+    for n in range(4):
+        run_ledger_job(spark, _report_lines(spark, [day(n, 1), day(n + 10, 1)]), state, "2026-03-14")
+    begun = L.known_deliveries(spark, state).where("object_key like 'r2-%'")
+    lines = L.stored_lines(spark, state, begun)
+    assert [r["object_key"] for r in lines.collect()] == ["r2-20260310T000000Z.csv"]
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*bucket[^]]* = \d+[^]]*batch[^]]* >= 3", plan)
+    assert L.stored_lines(spark, state, begun.limit(0)).count() == 0
+
+
 def test_run_summaries_count_their_own_tags_and_keep_the_first_currency(spark, tmp_path):
     runs = [
         [("r-20260310T000000Z.csv", 1, "a", "10", None, 11), ("r-20260310T000000Z.csv", 2, "b", "10", None, 11)],
