@@ -26,6 +26,8 @@ from opsflow.functions.columns import (
     url_decode_or_raw,
     variant_text,
 )
+from opsflow.functions.key_filter import keep_possible_matches
+from opsflow.session import materialize
 
 # Setting prefixes of the delivery targets and the kind each stands for.
 DELIVERY_TARGETS = {
@@ -119,11 +121,13 @@ def attach_objects(envelopes_classified: DataFrame, objects: DataFrame) -> DataF
     (case-sensitive) to be read: status text (valid UTF-8), bad_text, missing, or not_text.
     """
     bucket, key = storage_key(F.col("_v"))
-    s3 = evaluate_once(envelopes_classified.where(F.col("kind") == "s3"), bucket=bucket, key=key).select(
-        "seq", "received_at", "bucket", "key"
+    s3 = materialize(
+        evaluate_once(envelopes_classified.where(F.col("kind") == "s3"), bucket=bucket, key=key).select("seq", "received_at", "bucket", "key")
     )
     is_txt = F.coalesce(F.col("key").endswith(".txt"), F.lit(False))
-    objs = dedupe_objects(objects.where(F.col("key").endswith(".txt"))).select(
+    # Only bodies that a notification may name are moved.
+    named = keep_possible_matches(objects.where(F.col("key").endswith(".txt")).select("bucket", "key", "body"), s3.where(is_txt), ["bucket", "key"])
+    objs = dedupe_objects(named).select(
         "bucket",
         "key",
         F.lit(True).alias("_found"),
