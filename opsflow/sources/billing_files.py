@@ -1,8 +1,8 @@
 """Billing report files (cost-and-usage CSV, plain or gzip) read by header name.
 
-Report files do not share one column order, fields may hold line breaks, and a file may arrive broken. So a
-file is read as a whole by one task: first through to its end, then record by record. A file that can't be
-read to its end gives no lines but one row with the problem, and the other files are not affected.
+Report files do not share one column order, fields may hold line breaks, and a gzip file may arrive broken. So a gzip
+file, or one given as a row, is read as a whole by one task: first through to its end, then record by record. A file
+that can't be read to its end gives no lines but one row with the problem, and the other files are not affected.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.session import ship_by_value
+from opsflow.sources.split_csv import read_split_csv
 
 ship_by_value(__name__)
 
@@ -104,13 +105,18 @@ def scan_report_files(files: DataFrame, tag_header: str = TAG_HEADER) -> DataFra
 def read_report_files(spark: SparkSession, root: str, tag_header: str = TAG_HEADER) -> DataFrame:
     """Billing lines of every report file (.csv or .csv.gz) under ``root``, unreadable files included as problems.
 
-    ``object_key`` is the path under ``root`` and ``delivered_at`` the file's modification time.
+    ``object_key`` is the path under ``root`` and ``delivered_at`` the file's modification time. Plain files are read
+    by many tasks each (see :mod:`opsflow.sources.split_csv`); a gzip file can only be read by one.
     """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    found = found.where(F.lower("path").rlike(r"\.csv(\.gz)?$"))
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     top = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
     key = F.when(F.startswith("path", F.lit(f"{top}/")), F.expr(f"substr(path, {len(top) + 2})")).otherwise(F.col("path"))
-    lines = scan_report_files(found.select(key.alias("object_key"), F.col("content").alias("body")), tag_header)
+    packed = found.where(F.lower("path").endswith(".csv.gz"))
+    lines = scan_report_files(packed.select(key.alias("object_key"), F.col("content").alias("body")), tag_header)
+    plain = read_split_csv(spark, root, {"tag_name": tag_header, **REPORT_HEADERS})
+    # Here, Spark gives paths as URIs.
+    decoded = F.regexp_replace(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "^file:///", "file:/")
+    plain = plain.withColumn("path", decoded).withColumn("object_key", key).drop("path").withColumn("problem", F.lit(None).cast("string"))
     times = found.select(key.alias("key"), F.col("modificationTime").alias("delivered_at"))
-    return lines.join(times, F.col("object_key") == F.col("key")).drop("key")
+    return lines.unionByName(plain).join(times, F.col("object_key") == F.col("key")).drop("key")
