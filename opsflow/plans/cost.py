@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from opsflow.operators import cost as C
 from opsflow.plans.cost_ledger import DEFAULT_TAG_KEY, read_ledger, run_ledger_job, run_report_intake
+from opsflow.plans.redelivery import run_redelivery
 from opsflow.session import materialize, scratch_path
 from opsflow.sources.billing_files import scan_report_files
 from opsflow.sources.tables import read_table
@@ -133,3 +134,8 @@ def cost_tag_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_intake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Take all raw report files into a fresh ledger folder and return what became of each file."""
     return run_report_intake(spark, read_table(spark, tables_dir, "report_files"), scratch_path(spark, "report-intake"), AS_OF, DAYS)
+
+
+def report_redelivery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take all raw report files into a fresh folder, later deliveries of a report replacing its earlier costs tag by tag."""
+    return run_redelivery(spark, read_table(spark, tables_dir, "report_files"), scratch_path(spark, "report-redelivery"))

@@ -58,14 +58,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if _exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
 def committed_runs(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _read(
+    return read_if_there(
         spark,
         f"{state_dir}/runs",
         "files_accepted long, files_rejected long, tags_updated long, entries_pruned long, tags_emptied long, "
@@ -76,7 +76,7 @@ def committed_runs(spark: SparkSession, state_dir: str) -> DataFrame:
 def current_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
     """The ledger as of the last committed run, with each group's source file."""
     runs = committed_runs(spark, state_dir).select("batch", "attempt")
-    dates = _read(spark, f"{state_dir}/dates", "report_date date, live boolean, batch int, attempt string")
+    dates = read_if_there(spark, f"{state_dir}/dates", "report_date date, live boolean, batch int, attempt string")
     latest = (
         dates.join(runs, ["batch", "attempt"], "left_semi")
         .groupBy("report_date")
@@ -84,7 +84,7 @@ def current_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
         .where("_l.live")
         .select("report_date", "batch", F.col("_l.attempt").alias("attempt"))
     )
-    store = _read(
+    store = read_if_there(
         spark,
         f"{state_dir}/ledger",
         "tag string, product string, usage_type string, cost decimal(38,18), delivered_at timestamp, "
@@ -106,14 +106,14 @@ def fingerprints(lines: DataFrame) -> DataFrame:
 def known_deliveries(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every delivery that committed runs took in, as of the last run that changed it. Its lines are those of the runs from ``since`` on."""
     runs = committed_runs(spark, state_dir).select("batch", "attempt")
-    files = _read(spark, f"{state_dir}/files", _FILE_SCHEMA).join(runs, ["batch", "attempt"], "left_semi")
+    files = read_if_there(spark, f"{state_dir}/files", _FILE_SCHEMA).join(runs, ["batch", "attempt"], "left_semi")
     return files.groupBy(*DELIVERY).agg(F.max_by(F.struct("n_lines", "fingerprint", "bucket", "since"), "batch").alias("f")).select(*DELIVERY, "f.*")
 
 
 def stored_lines(spark: SparkSession, state_dir: str, deliveries: DataFrame) -> DataFrame:
     """The committed lines of some known deliveries. Only the folders of their buckets and runs are read."""
     found = deliveries.groupBy("bucket").agg(F.min("since").alias("since")).collect()
-    lines = _read(spark, f"{state_dir}/lines", f"{LINE_SCHEMA}, batch int, attempt string, bucket int")
+    lines = read_if_there(spark, f"{state_dir}/lines", f"{LINE_SCHEMA}, batch int, attempt string, bucket int")
     there = F.lit(False)
     for row in found:
         there = there | ((F.col("bucket") == row["bucket"]) & (F.col("batch") >= row["since"]))
@@ -143,7 +143,7 @@ def take_in_lines(spark: SparkSession, lines: DataFrame, state_dir: str, batch:
     # Few files per bucket, while the lines of a large report stay spread.
     placed = new.select("*", *run, bucket.alias("bucket")).hint("rebalance", "bucket")
     placed.write.mode("append").partitionBy("batch", "attempt", "bucket").parquet(f"{state_dir}/lines")
-    stored = _read(spark, f"{state_dir}/lines", f"{LINE_SCHEMA}, batch int, attempt string, bucket int")
+    stored = read_if_there(spark, f"{state_dir}/lines", f"{LINE_SCHEMA}, batch int, attempt string, bucket int")
     new = stored.where((F.col("batch") == batch) & (F.col("attempt") == attempt)).select(*_LINE_COLUMNS)
     whole = new
     if old is not None:

@@ -46,6 +46,10 @@ def instance_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.instance_by_tag(_inv(spark, tables_dir))
 
 
+def instance_relay_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.instance_relay_targets(_inv(spark, tables_dir))
+
+
 def service_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.service_endpoints(_inv(spark, tables_dir))
 
