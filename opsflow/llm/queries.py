@@ -38,17 +38,18 @@ def ngram_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def length_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The batch and slot of every piece of every document."""
-    return packing.pack_documents(read_table(spark, tables_dir, "documents")).drop("text")
+    """Every piece of every document with its batch and slot."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"))
 
 
 def shard_shuffle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents shuffled uniformly into equal shards."""
+    """All documents shuffled uniformly into equal shards. Size and checksum are those of the text that arrived in the shard."""
+    placed = sharding.shuffle_to_shards(read_table(spark, tables_dir, "documents").select("doc_id", "text"), SHARDS)
     text = F.col("text")
     crc = F.crc32(F.encode(F.coalesce(text, F.lit("")), "UTF-8"))
-    rows = read_table(spark, tables_dir, "documents").select("doc_id", (utf8_size(text) + 1).alias("size"), crc.alias("text_crc32"))
-    placed = sharding.shuffle_to_shards(rows, SHARDS)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    return placed.select(
+        "doc_id", (utf8_size(text) + 1).alias("size"), crc.alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
 
 
 def _span_digest(spans: Column, kinds: list[str]) -> list[Column]:

@@ -18,16 +18,15 @@ def running_totals(df: DataFrame, keys: list[str], order: str, value: Column, na
     """
     blocks = max(1, -(-(df.count() if n_rows is None else n_rows) // rows_per_block))
     place = F.least(F.floor((F.col(order) / F.lit(2.0**64) + 0.5) * blocks), F.lit(blocks - 1)).cast("long")
-    rows = df.withColumn("_block", place).withColumn("_value", value)
-    ahead = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    sums = rows.groupBy(*keys, "_block").agg(F.sum("_value").alias("_sum"))
-    starts = sums.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)], F.col("_block").alias("_at"), F.coalesce(F.sum("_sum").over(ahead), F.lit(0)).alias("_start"))
-    same = F.col("_block") == F.col("_at")
-    for i, k in enumerate(keys):
-        same = same & F.col(k).eqNullSafe(F.col(f"_key_{i}"))
-    within = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    total = F.col("_start") + F.coalesce(F.sum("_value").over(within), F.lit(0))
-    return rows.join(starts, same).withColumn(name, total).drop("_block", "_value", "_at", "_start", *[f"_key_{i}" for i in range(len(keys))])
+    # As fields of a struct, null keys equal each other, and the join finds the rows where the window left them.
+    rows = df.withColumn("_block", place).withColumn("_value", value).withColumn("_group", F.struct(*keys))
+    ahead = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy("_group", "_block").agg(F.sum("_value").alias("_sum"))
+    starts = sums.select(F.col("_group").alias("_of"), F.col("_block").alias("_at"), F.coalesce(F.sum("_sum").over(ahead), F.lit(0)).alias("_start"))
+    within = Window.partitionBy("_group", "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumn("_before", F.coalesce(F.sum("_value").over(within), F.lit(0)))
+    found = placed.join(starts, (F.col("_group") == F.col("_of")) & (F.col("_block") == F.col("_at")))
+    return found.withColumn(name, F.col("_start") + F.col("_before")).drop("_block", "_value", "_group", "_before", "_of", "_at", "_start")
 
 
 def join_by_hot_key(rows: DataFrame, per_key: DataFrame, key: str, name: str) -> DataFrame:
