@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut the texts into pieces and pack these into batches of similar length."""
-    return packing.pack_documents(docs)
+    """Cut the texts into pieces and pack these, in training order, into batches of similar length."""
+    return packing.pack_documents(packing.stored_order(docs, "place"), order_col="place")
 
 
 STAGES = [
