@@ -6,7 +6,6 @@ import decimal
 import gzip
 import os
 
-from pyspark.sql import functions as F
 
 from opsflow.operators import cost as C
 from opsflow.plans.cost_ledger import read_ledger, run_report_intake
