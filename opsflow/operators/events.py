@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.functions.columns import (
-    json_value,
     epoch_seconds,
     evaluate_once,
+    integer_or_null,
     json_quote,
+    json_value,
     last_part,
     micros_text,
     url_decode_or_raw,
@@ -336,6 +337,12 @@ def event_counter(deliveries: DataFrame, counter_targets: list[str]) -> DataFram
     )
 
 
+def counted_up(value: Column, n: Column) -> Column:
+    """A counter stored as text after ``n`` increments: an integer goes up by ``n``, anything else is set to 0 by the first one."""
+    v = integer_or_null(value)
+    return F.when(n == 0, value).when(v.isNotNull(), (v + n).cast("string")).otherwise((n - 1).cast("string"))
+
+
 def event_param_counter(stamped: DataFrame, names: list[str], stored: dict[str, str]) -> DataFrame:
     """Counter parameters stored as text, after one increment per stamped message.
 
@@ -343,18 +350,13 @@ def event_param_counter(stamped: DataFrame, names: list[str], stored: dict[str,
     included, is reset to 0 by the first message, giving n - 1. With no messages the value stays.
     Each message adds one to every counter, as a partial aggregate per name.
     """
-    from opsflow.functions.columns import integer_or_null
-
     spark = stamped.sparkSession
     if not names:
         return spark.createDataFrame([], "name string, value string")
     counts = stamped.select(F.explode(F.array(*[F.lit(n) for n in names])).alias("name")).groupBy("name").count()
     start = spark.createDataFrame([(n, stored.get(n)) for n in dict.fromkeys(names)], "name string, value string")
     joined = start.join(counts, "name", "left")
-    n = F.coalesce(F.col("count"), F.lit(0))
-    v = integer_or_null(F.col("value"))
-    result = F.when(n == 0, F.col("value")).when(v.isNotNull(), (v + n).cast("string")).otherwise((n - 1).cast("string"))
-    return joined.select("name", result.alias("value"))
+    return joined.select("name", counted_up(F.col("value"), F.coalesce(F.col("count"), F.lit(0))).alias("value"))
 
 
 def redelivered(envelopes: DataFrame) -> DataFrame:

@@ -104,14 +104,16 @@ def write_archive(archive: DataFrame, node: str, path: str) -> None:
     ).write.mode("append").partitionBy("node", "day").json(path)
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("target_kind string, archive_key string, seq long, body string, node string, day date").json(path)
+
+
 def event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = relay_frames(spark, tables_dir)
     archive = E.event_archive(deliveries(frames), frames.config.node)
     out = scratch_path(spark, "relay-archive")
     write_archive(archive, frames.config.node, out)
-    return spark.read.schema(
-        "target_kind string, archive_key string, seq long, body string, node string, day date"
-    ).json(out).select("target_kind", "archive_key", "seq", "body")
+    return read_archive(spark, out).select("target_kind", "archive_key", "seq", "body")
 
 
 def event_ttl_log(spark: SparkSession, tables_dir: str) -> DataFrame:

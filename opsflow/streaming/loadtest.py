@@ -1,54 +1,38 @@
 """Each load-test run's latest summary, kept current while run logs stream in.
 
-A streaming aggregate per run (update mode) keeps the latest summary line by line number, not by
-arrival, and the line count; each micro-batch appends the runs it changed to a result table with
-its batch id, and readers take each run's newest row.
+Spark's keyed state holds the line numbers seen, as intervals, and the summary line with the highest
+one. So lines may arrive in any order, and a line sent twice counts once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from opsflow.operators.logs import LATEST_FIELDS, SUMMARY_MARKER, _summary_columns
-
-
-def latest_state(lines: DataFrame) -> DataFrame:
-    """The per-run aggregate, usable on a stream or a table. A line delivered twice counts once
-    (on a stream this keeps one state entry per line seen, as run logs carry no event time)."""
-    is_summary = F.col("line").contains(SUMMARY_MARKER)
-    parsed = lines.dropDuplicates(["run_id", "line_no"]).select("run_id", "line_no", is_summary.alias("_s"), *_summary_columns(F.col("line")))
-    latest = F.max_by(F.struct(*LATEST_FIELDS), F.when(F.col("_s"), F.col("line_no")))
-    agg = parsed.groupBy("run_id").agg(latest.alias("_l"), F.count("*").alias("_n"))
-    has = F.col("_l").isNotNull()
-    return agg.select(
-        "run_id",
-        F.when(has, F.lit("ok")).otherwise(F.lit("waiting")).alias("status"),
-        F.when(~has, F.col("_n")).cast("long").alias("line_count"),
-        *[F.col(f"_l.{c}").alias(c) for c in LATEST_FIELDS],
-    )
+from opsflow.streaming.numbered import read_numbered, start_numbered_stream
 
 
 def start_latest_stream(
     spark: SparkSession, landing_dir: str, schema: StructType, result_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int = 1, available_now: bool = True,
 ) -> StreamingQuery:
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("batch", F.lit(epoch)).write.mode("append").parquet(result_dir)
-
-    writer = latest_state(source).writeStream.outputMode("update").foreachBatch(upsert).option(
-        "checkpointLocation", checkpoint_dir
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
+    summary = F.when(F.col("line").contains(SUMMARY_MARKER), F.col("line"))
+    rows = lines.select(F.col("run_id").alias("key"), F.col("line_no").alias("number"), summary.alias("value"))
+    return start_numbered_stream(rows, result_dir, checkpoint_dir, available_now)
 
 
 def latest_table(spark: SparkSession, result_dir: str) -> DataFrame:
-    """The result table: each run's row from the newest batch that updated it."""
-    r = spark.read.parquet(result_dir)
-    newest = Window.partitionBy("run_id").orderBy(F.col("batch").desc())
-    return r.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch")
+    """Each run's latest summary so far, or a 'waiting' row with its number of lines."""
+    runs = read_numbered(spark, result_dir)
+    has = F.col("value").isNotNull()
+    parsed = runs.select("key", "n", "value", F.col("top").alias("line_no"), *_summary_columns(F.col("value")))
+    return parsed.select(
+        F.col("key").alias("run_id"),
+        F.when(has, F.lit("ok")).otherwise(F.lit("waiting")).alias("status"),
+        F.when(~has, F.col("n")).alias("line_count"),
+        *LATEST_FIELDS,
+    )

@@ -1,23 +1,29 @@
 """The relay as a stream over envelope files, delivering to every sink at least once.
 
 Every delivery carries its envelope's seq, so a sink that sees a replayed batch can tell. Counters
-are not incremented in place: each batch appends the seqs it counted, and a counter's value is its
-start plus the number of distinct seqs counted, so a replay never counts twice.
+are not incremented in place: each batch appends the seqs it relayed, and a second stream keeps the seqs
+seen in Spark's keyed state, so a replay never counts twice. The archive and the message log are appended
+to as well, in folders by day; their readers keep one message per key, also across batches.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from opsflow.functions.settings import RelayConfig, numbered
 from opsflow.operators import events as E
-from opsflow.plans.relay import read_outbox, write_archive, write_outbox
+from opsflow.plans.relay import read_archive, read_outbox, write_archive, write_outbox
+from opsflow.streaming.numbered import read_numbered, start_numbered_stream
+
+
+def _day(epoch_seconds: Column | str) -> Column:
+    return F.to_date(F.timestamp_seconds(epoch_seconds))
 
 
 def start_relay_stream(
@@ -41,7 +47,6 @@ def start_relay_stream(
 
     def deliver(batch: DataFrame, epoch: int) -> None:
         classified = E.classified(batch)
-        attempt = f"{epoch}-{uuid.uuid4().hex[:8]}"
         classified.where(F.col("kind") == "invalid").select("seq", "received_at", "queue", "message_id", "body").write.mode(
             "append"
         ).parquet(f"{out_dir}/quarantine")
@@ -51,12 +56,9 @@ def start_relay_stream(
             fan = E.event_fan_out(stamped, config.targets)
             write_outbox(E.event_outbox(fan), f"{out_dir}/outbox")
             write_archive(E.event_archive(fan, config.node), config.node, f"{out_dir}/archive")
-            E.event_ttl_log(stamped, config.node).withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(
-                f"{out_dir}/message_log"
-            )
-            fan.where(F.col("target_kind").isin("counter", "parameter")).select(
-                "target_kind", "target", "seq", F.lit(attempt).alias("attempt")
-            ).write.mode("append").parquet(f"{out_dir}/counted")
+            log = E.event_ttl_log(stamped, config.node).withColumn("expires_on", _day("expires_at"))
+            log.write.mode("append").partitionBy("expires_on").parquet(f"{out_dir}/message_log")
+            stamped.select("seq").write.mode("append").parquet(f"{out_dir}/relayed")
         finally:
             stamped.unpersist()
 
@@ -70,19 +72,51 @@ def delivered(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_outbox(spark, f"{out_dir}/outbox").dropDuplicates(["seq", "target_kind", "target"])
 
 
+def archived(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The archive so far: one message per target kind and key, the one with the highest seq.
+
+    All messages of a key lie in one ``day``, so a filter on it reads only the folders of those days.
+    """
+    rows = read_archive(spark, f"{out_dir}/archive")
+    newest = rows.groupBy("day", "target_kind", "archive_key").agg(F.max("seq").alias("seq"), F.max_by("body", "seq").alias("body"))
+    return newest.select("target_kind", "archive_key", "seq", "body", "day")
+
+
+def _log_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema("id string, seq long, message string, expires_at long, expires_on date").parquet(f"{out_dir}/message_log")
+
+
+def live_log(spark: SparkSession, out_dir: str, as_of: dt.datetime) -> DataFrame:
+    """Entries of the message log that have not expired at ``as_of``; an equal id overwrites, also across batches.
+
+    Folders of days before ``as_of`` are not read. ``as_of`` must have a time zone.
+    """
+    second = int(as_of.timestamp())
+    rows = _log_rows(spark, out_dir).where(F.col("expires_on") >= _day(F.lit(second)))
+    newest = rows.groupBy("expires_on", "id").agg(F.max_by(F.struct("seq", "message", "expires_at"), "seq").alias("e"))
+    return newest.select("id", "e.*").where(F.col("expires_at") > second)
+
+
+def expired_log_folders(spark: SparkSession, out_dir: str, as_of: dt.datetime) -> DataFrame:
+    """Folders of the message log in which every entry has expired at ``as_of``, for the storage's clean-up to delete."""
+    days = _log_rows(spark, out_dir).where(F.col("expires_on") < _day(F.lit(int(as_of.timestamp())))).select("expires_on").distinct()
+    return days.select("expires_on", F.concat(F.lit(f"{out_dir}/message_log/expires_on="), F.col("expires_on").cast("string")).alias("folder"))
+
+
+def count_relayed(spark: SparkSession, out_dir: str) -> int:
+    """Number of messages relayed so far, each seq once. Only what was relayed since the last call is read."""
+    source = spark.readStream.schema("seq long").parquet(f"{out_dir}/relayed")
+    rows = source.select(F.lit("relayed").alias("key"), F.col("seq").alias("number"), F.lit(None).cast("string").alias("value"))
+    start_numbered_stream(rows, f"{out_dir}/relayed_counts", f"{out_dir}/relayed_checkpoint").awaitTermination()
+    found = read_numbered(spark, f"{out_dir}/relayed_counts").first()
+    return found["n"] if found else 0
+
+
 def counters(spark: SparkSession, out_dir: str, settings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(table counters, parameter counters) from the distinct seqs counted so far."""
+    """(table counters, parameter counters) after the messages relayed so far: each message adds one to every counter."""
     config = RelayConfig.from_settings(settings, E.ALL_TARGETS)
-    counted = spark.read.parquet(f"{out_dir}/counted").select("target_kind", "target", "seq").distinct()
-    tables = counted.where(F.col("target_kind") == "counter").withColumn("target_kind", F.lit("counter"))
-    table_counts = E.event_counter(tables, config.of_kind("counter"))
-    names = numbered(config.values, "PARAM_COUNTER")
-    params = counted.where(F.col("target_kind") == "parameter").groupBy("target").agg(F.count("*").alias("n"))
-    from opsflow.functions.columns import integer_or_null
-
-    start = spark.createDataFrame([(n, config.values.get(n)) for n in dict.fromkeys(names)], "name string, value string")
-    j = start.join(params.withColumnRenamed("target", "name"), "name", "left")
-    n = F.coalesce(F.col("n"), F.lit(0))
-    v = integer_or_null(F.col("value"))
-    value = F.when(n == 0, F.col("value")).when(v.isNotNull(), (v + n).cast("string")).otherwise((n - 1).cast("string"))
-    return table_counts, j.select("name", value.alias("value"))
+    n = count_relayed(spark, out_dir)
+    tables = spark.createDataFrame([(target, n) for target in config.of_kind("counter")], "target string, count long")
+    names = dict.fromkeys(numbered(config.values, "PARAM_COUNTER"))
+    stored = spark.createDataFrame([(name, config.values.get(name)) for name in names], "name string, value string")
+    return tables, stored.select("name", E.counted_up(F.col("value"), F.lit(n)).alias("value"))
