@@ -8,13 +8,13 @@ ratio favours the random model by enough is reported as a secret, however long t
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.llm.text import label_spans, let, match_spans, replace_spans
+from opsflow.llm.text import blank_spans, label_spans, let, match_spans, replace_spans
 
 # A named value; letters of the name in either case.
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -25,11 +25,12 @@ MIN_ASSIGNED = 6
 MIN_ACCESS = 20
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-PART = "[A-Za-z0-9+]"
+SEPARATOR = "[/_=-]"
 LONG_TOKEN = 20
 # Below that length, only runs with a digit, a plus or a capital after the first character: the others are plain words.
 MIXED = rf"(?=[A-Za-z/_=-]*+[0-9+]|[A-Za-z/_=-][a-z/_=-]*+[A-Z]|[A-Za-z0-9+/_=-]{{{LONG_TOKEN}}})"
 SAMPLE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,}+"
+SCAN_BLOCK = 1000
 MIN_RATIO = 0.5
 # Summed ratio that a stretch needs: odds of three million to one, as a text has very many places to start at.
 MIN_SCORE = 15.0
@@ -92,52 +93,82 @@ def train_ratios(samples: DataFrame) -> list[float]:
     return [round(float(x), 4) for x in np.log(chance[1] / chance[0]).ravel()]
 
 
-def _ratio_at(token: Column, ratios: Sequence[float]) -> Callable[[Column], Column]:
-    """The log-likelihood ratio of the token's character at a place from 2 on."""
+def _characters(token: Column) -> Column:
+    return F.split(token, "")
+
+
+def _ratios(characters: Column, ratios: Sequence[float]) -> Column:
+    """The log-likelihood ratio of each of a token's characters given the one before it; the first has 0."""
     n = len(ALPHABET) + 1
     table = F.split(F.lit(" ".join(map(str, ratios))), " ").cast("array<double>")
-    return lambda i: F.element_at(table, _place(token.substr(i - 1, F.lit(1))) * n + _place(token.substr(i, F.lit(1))) + 1)
+
+    def look_up(places: Column) -> Column:
+        return F.transform(places, lambda place, i: F.when(i == 0, 0.0).otherwise(F.element_at(table, F.element_at(places, i) * n + place + 1)))
+
+    return let(F.transform(characters, _place), look_up)
+
+
+def _mean(scores: Column) -> Column:
+    total = F.aggregate(scores, F.lit(0.0), lambda total, score: total + score)
+    return F.when(F.size(scores) > 1, total / (F.size(scores) - 1)).otherwise(0.0)
 
 
 def randomness(token: Column, ratios: Sequence[float]) -> Column:
     """Mean log-likelihood ratio per character; above 0 the token is more likely random than ordinary."""
-    ratio = _ratio_at(token, ratios)
-    total = F.aggregate(F.sequence(F.lit(2), F.length(token)), F.lit(0.0), lambda total, i: total + ratio(i))
-    return F.when(F.length(token) > 1, total / (F.length(token) - 1)).otherwise(0.0)
+    return let(_ratios(_characters(token), ratios), _mean)
 
 
-def random_stretches(token: Column, ratios: Sequence[float], min_score: float = MIN_SCORE) -> Column:
-    """Stretches (start, end) of a token of two or more characters whose summed ratio reaches ``min_score``.
+def _distinct(stretches: Column) -> Column:
+    """Sorted stretches without repeats, which follow each other."""
+    return F.filter(stretches, lambda s, i: (i == 0) | (s != F.element_at(stretches, F.greatest(i, F.lit(1)))))
+
+
+def random_stretches(token: Column, scores: Column, min_score: float = MIN_SCORE) -> Column:
+    """Stretches (start, end) of a token whose summed ratio reaches ``min_score``; ``scores`` has its characters' ratios.
 
     A stretch ends at its highest sum, once the sum has fallen to 0 or by ``min_score``. It is widened to whole
-    parts between separators, so that no end of a secret is left.
+    parts between separators, so that no end of a secret is left. The time taken grows with the token's length.
     """
-    ratio = _ratio_at(token, ratios)
-    steps = F.sequence(F.lit(2), F.length(token))
     none = F.array().cast("array<struct<start:int,end:int>>")
+    # For every character and the token's end: how many characters of its part come from there on, and up to there.
+    part = F.flatten(
+        F.transform(
+            F.split(token, SEPARATOR, -1),
+            lambda p: F.transform(
+                F.sequence(F.length(p), F.lit(0), F.lit(-1)), lambda left: F.struct(left.alias("after"), F.when(left > 0, F.length(p) + 1 - left).otherwise(0).alias("before"))
+            ),
+        )
+    )
 
     def state(total: Column, begin: Column, peak: Column, peak_at: Column, found: Column) -> Column:
         return F.struct(total.alias("total"), begin.alias("begin"), peak.alias("peak"), peak_at.alias("peak_at"), found.alias("found"))
 
-    def close(acc: Column) -> Column:
-        before = F.regexp_replace(token.substr(F.lit(1), acc["begin"] + 1), f"{PART}+$", "")
-        after = F.regexp_extract(token.substr(acc["peak_at"] + 1, F.length(token)), f"^{PART}*", 0)
-        stretch = F.struct(F.length(before).alias("start"), (acc["peak_at"] + F.length(after)).alias("end"))
-        return F.when(acc["peak"] >= min_score, F.array_append(acc["found"], stretch)).otherwise(acc["found"])
+    def scan(part: Column) -> Column:
+        def close(acc: Column) -> Column:
+            start = acc["begin"] + 1 - F.element_at(part, acc["begin"] + 1)["before"]
+            stretch = F.struct(start.alias("start"), (acc["peak_at"] + F.element_at(part, acc["peak_at"] + 1)["after"]).alias("end"))
+            return F.when(acc["peak"] >= min_score, F.array_append(acc["found"], stretch)).otherwise(acc["found"])
 
-    def step(acc: Column, i: Column) -> Column:
-        def move(total: Column) -> Column:
+        def step(acc: Column, i: Column) -> Column:
+            total = acc["total"] + F.element_at(scores, i)
             fallen = (total <= 0) | (acc["peak"] - total >= min_score)
             higher = state(total, acc["begin"], total, i, acc["found"])
             lower = state(total, acc["begin"], acc["peak"], acc["peak_at"], acc["found"])
             return F.when(fallen, state(F.lit(0.0), i, F.lit(0.0), i, close(acc))).when(total > acc["peak"], higher).otherwise(lower)
 
-        return let(acc["total"] + ratio(i), move)
+        # Every step copies what was found before it, so each block starts without.
+        def scan_block(acc: Column, block: Column) -> Column:
+            steps = F.sequence(block * SCAN_BLOCK + 2, F.least(block * SCAN_BLOCK + SCAN_BLOCK + 1, F.size(scores)))
+            run = F.aggregate(steps, state(acc["total"], acc["begin"], acc["peak"], acc["peak_at"], none), step)
+            return let(run, lambda r: state(r["total"], r["begin"], r["peak"], r["peak_at"], F.concat(acc["found"], r["found"])))
+
+        start = state(F.lit(0.0), F.lit(1), F.lit(0.0), F.lit(1), none)
+        blocks = F.sequence(F.lit(0), F.floor((F.size(scores) - 2) / SCAN_BLOCK).cast("int"))
+        return F.aggregate(blocks, start, scan_block, lambda acc: let(close(acc), _distinct))
 
     # No stretch has more than all gains together, which most words lack.
-    gains = F.aggregate(steps, F.lit(0.0), lambda total, i: total + F.greatest(ratio(i), F.lit(0.0)))
-    start = state(F.lit(0.0), F.lit(1), F.lit(0.0), F.lit(1), none)
-    return F.when(gains >= min_score, F.array_distinct(F.aggregate(steps, start, step, close))).otherwise(none)
+    gains = F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.greatest(score, F.lit(0.0)))
+    return F.when(gains >= min_score, let(part, scan)).otherwise(none)
 
 
 def find_secrets(text: Column, ratios: Sequence[float], min_ratio: float = MIN_RATIO) -> Column:
@@ -151,15 +182,24 @@ def find_secrets(text: Column, ratios: Sequence[float], min_ratio: float = MIN_R
     pattern = rf"(?<![A-Za-z0-9+/_=-]){MIXED}[A-Za-z0-9+/_=-]{{{min(shortest, LONG_TOKEN)},}}+"
 
     def judge(t: Column) -> Column:
-        whole = (F.length(t["text"]) >= LONG_TOKEN) & (randomness(t["text"], ratios) >= min_ratio)
-        parts = F.transform(
-            random_stretches(t["text"], ratios),
-            lambda s: F.struct((t["start"] + s["start"]).alias("start"), (t["start"] + s["end"]).alias("end"), t["text"].substr(s["start"] + 1, s["end"] - s["start"]).alias("text")),
-        )
-        return F.when(whole, F.array(t)).otherwise(parts)
+        def judge_scores(scores: Column) -> Column:
+            parts = let(
+                _characters(t["text"]),
+                lambda characters: F.transform(
+                    random_stretches(t["text"], scores),
+                    lambda s: F.struct(
+                        (t["start"] + s["start"]).alias("start"),
+                        (t["start"] + s["end"]).alias("end"),
+                        F.array_join(F.slice(characters, s["start"] + 1, s["end"] - s["start"]), "").alias("text"),
+                    ),
+                ),
+            )
+            return F.when((F.length(t["text"]) >= LONG_TOKEN) & (_mean(scores) >= min_ratio), F.array(t)).otherwise(parts)
+
+        return let(_ratios(_characters(t["text"]), ratios), judge_scores)
 
     def extend(known: Column) -> Column:
-        blank = F.aggregate(known, F.coalesce(text, F.lit("")), lambda left, k: F.overlay(left, F.repeat(F.lit(" "), k["end"] - k["start"]), k["start"] + 1, k["end"] - k["start"]))
+        blank = blank_spans(F.coalesce(text, F.lit("")), known)
         random = F.flatten(F.transform(match_spans(blank, pattern), judge))
         return F.array_sort(F.concat(known, label_spans(random, "random", 3)))
 

@@ -102,16 +102,47 @@ def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
+def _blocks(text: Column) -> Column:
+    """The text in blocks of equal length, so that a piece from its middle can be cut without reading all before it."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_SCAN_BLOCK}}}+"), F.lit(0))
+
+
+def _cut(blocks: Column, start: Column, end: Column) -> Column:
+    """The text of ``_blocks`` from ``start`` up to ``end``."""
+    first = F.floor(start / _SCAN_BLOCK).cast("int")
+    near = F.slice(blocks, first + 1, F.floor(end / _SCAN_BLOCK).cast("int") - first + 1)
+    return F.substring(F.array_join(near, ""), start - first * _SCAN_BLOCK + 1, end - start)
+
+
+def _rewrite(text: Column, spans: Column, skip: Callable[[Column, Column], Column], new: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``new(at, span)`` in the place of each span, ``at`` being the end of the one before; some are skipped."""
+
+    def state(at: Column, parts: Column) -> Column:
+        return F.struct(at.alias("at"), parts.alias("parts"))
+
+    def rewrite(blocks: Column) -> Column:
+        none = F.array().cast("array<string>")
+
+        def step(acc: Column, s: Column) -> Column:
+            kept = _cut(blocks, acc["at"], F.greatest(acc["at"], s["start"]))
+            return F.when(skip(acc["at"], s), acc).otherwise(state(s["end"], F.array_append(acc["parts"], F.concat(kept, new(acc["at"], s)))))
+
+        # Every step copies the parts before it, so they are joined after each block of spans.
+        def rewrite_block(acc: Column, block: Column) -> Column:
+            near = F.slice(spans, block * _SCAN_BLOCK + 1, F.lit(_SCAN_BLOCK))
+            return let(F.aggregate(near, state(acc["at"], none), step), lambda r: state(r["at"], F.array_append(acc["parts"], F.array_join(r["parts"], ""))))
+
+        steps = F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / _SCAN_BLOCK).cast("int"))
+        return F.aggregate(steps, state(F.lit(0), none), rewrite_block, lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
+
+    return F.when(F.size(spans) == 0, text).otherwise(let(_blocks(text), rewrite))
+
+
 def replace_spans(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by ``<kind>``; of overlapping spans the first one counts."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(acc: Column, s: Column) -> Column:
-        kept = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        parts = F.array_append(acc["parts"], F.concat(kept, F.lit("<"), s["kind"], F.lit(">")))
-        return F.when(s["start"] < acc["at"], acc).otherwise(F.struct(s["end"].alias("at"), parts.alias("parts")))
+    return _rewrite(text, spans, lambda at, s: s["start"] < at, lambda at, s: F.concat(F.lit("<"), s["kind"], F.lit(">")))
 
-    def finish(acc: Column) -> Column:
-        return F.concat(F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text)))
 
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, finish))
+def blank_spans(text: Column, spans: Column) -> Column:
+    """``text`` with a space for every character of a span; spans are sorted and may overlap."""
+    return _rewrite(text, spans, lambda at, s: s["end"] <= at, lambda at, s: F.repeat(F.lit(" "), s["end"] - F.greatest(at, s["start"])))

@@ -85,6 +85,23 @@ def test_random_keys_are_found_behind_paths_and_known_secrets_and_when_short(spa
     assert found == {0: [key], 1: [access, key], 2: [short], 3: []}
 
 
+def test_very_long_tokens_and_lists_of_secrets_are_searched_to_their_end(spark):
+    """The keys and passwords are made up."""
+    rng = random.Random(6)
+    samples = [(_random_token(rng), True) for _ in range(300)] + [(_identifier(rng), False) for _ in range(300)]
+    ratios = secrets.train_ratios(spark.createDataFrame(samples, "token string, is_random boolean"))
+    keys = [_random_token(rng) for _ in range(1500)]
+    path = "/".join(f"{_identifier(rng)}/{_identifier(rng)}/{key}" for key in keys) + "/report"
+    listed = "é token=abcdefgh " * 2500
+    rows = _frame(spark, [path, listed, "A" + path.replace("/", "")]).select("doc_id", "text", secrets.find_secrets(F.col("text"), ratios).alias("s"))
+    found = {r["doc_id"]: r for r in rows.select("doc_id", "s", replace_spans(F.col("text"), F.col("s")).alias("masked")).collect()}
+    # A stretch may reach into the part after its key.
+    assert {s["text"].strip("/").split("/")[0] for s in found[0]["s"]} == set(keys)
+    assert all(path[s["start"] : s["end"]] == s["text"] for s in found[0]["s"])
+    assert len(found[1]["s"]) == 2500 and found[1]["masked"] == "é <assign> " * 2500
+    assert all(key not in found[2]["masked"] for key in keys)
+
+
 def test_without_samples_nothing_looks_random(spark):
     ratios = secrets.train_ratios(spark.createDataFrame([], "token string, is_random boolean"))
     df = spark.createDataFrame([("Zx9" * 10,)], "text string")
