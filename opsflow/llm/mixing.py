@@ -104,6 +104,16 @@ def plan_mix(sized: DataFrame, schedules: tuple[Schedule, ...] = SCHEDULES, max_
     return rows.select(*sized.columns, "source_size", "target", (F.col("size") * F.col("uses")).alias("taken"), positions.alias("positions"))
 
 
+def sort_mix(planned: DataFrame) -> DataFrame:
+    """A plan's rows as the mix itself: one row per use, sorted by ``position`` over all partitions.
+
+    A document that the mix leaves out keeps one row, without a position, ahead of all others.
+    """
+    uses = planned.select("*", F.explode_outer("positions").alias("position"))
+    # The draw order also spreads the documents left out.
+    return uses.repartitionByRange("position", "order").sortWithinPartitions("position", "order")
+
+
 def draw_order(id_col: str, text_col: str, seed: int = 17) -> Column:
     return F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
 
@@ -116,5 +126,4 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         word_count(F.col(text_col)).alias("size"),
         draw_order(id_col, text_col).alias("order"),
     )
-    used = plan_mix(rows).select("doc", F.explode("positions").alias("position"))
-    return used.repartitionByRange("position").sortWithinPartitions("position").select("doc.*")
+    return sort_mix(plan_mix(rows)).where("position is not null").select("doc.*")

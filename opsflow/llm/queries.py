@@ -77,10 +77,18 @@ def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words the training mix takes from every document, and when."""
+    """How many words the sorted training mix takes from every document, and when."""
     docs = read_table(spark, tables_dir, "documents")
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), mixing.draw_order("doc_id", "text").alias("order"))
-    return mixing.plan_mix(sized).select("doc_id", "size", "source_size", "target", "taken", "positions")
+    # The row number tells copies of a document apart when its uses are gathered from the mix.
+    sized = docs.select(
+        "doc_id", "source", word_count(F.col("text")).alias("size"), mixing.draw_order("doc_id", "text").alias("order"), F.monotonically_increasing_id().alias("row")
+    )
+    mix = mixing.sort_mix(mixing.plan_mix(sized))
+    return (
+        mix.groupBy("row", "doc_id", "size", "source_size", "target")
+        .agg(F.sum(F.when(F.col("position").isNotNull(), F.col("size")).otherwise(0)).alias("taken"), F.sort_array(F.collect_list("position")).alias("positions"))
+        .drop("row")
+    )
 
 
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

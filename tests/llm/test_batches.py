@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from opsflow.llm import mixing, near_duplicates, packing, privacy, quality, repeated_text, secrets, sharding, urls, vectors
+from opsflow.llm import mixing, near_duplicates, packing, privacy, quality, queries, repeated_text, secrets, sharding, urls, vectors
 
 
 def _targets(sizes, weights, passes):
@@ -45,6 +45,25 @@ def test_the_mix_meets_its_targets(spark):
     assert mixed.count() == got.positions.map(len).sum()
 
 
+def test_what_is_taken_comes_from_the_sorted_mix(spark, tmp_path):
+    """Also for documents that are left out, empty or there twice."""
+    rows = [(i % 290, "w " * (i % 290 % 7), "abc"[i % 290 % 3] if i % 290 % 40 else None) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    sized = docs.select("doc_id", "source", F.lit(1).cast("long").alias("size"), mixing.draw_order("doc_id", "text").alias("order"))
+    parts = mixing.sort_mix(mixing.plan_mix(sized)).select("position").rdd.glom().collect()
+    positions = [r["position"] for part in parts for r in part]
+    used = [p for p in positions if p is not None]
+    assert used == sorted(used) and positions[len(positions) - len(used) :] == used and len(used) < len(positions)
+
+    got = queries.source_mix(spark, str(tmp_path))
+    assert "rangepartitioning(position" in got._jdf.queryExecution().executedPlan().toString()
+    found = got.collect()
+    assert sorted(r["doc_id"] for r in found) == sorted(r[0] for r in rows)
+    assert all(r["taken"] == r["size"] * len(r["positions"]) for r in found)
+    assert sum(len(r["positions"]) for r in found) == mixing.mix_documents(docs).count()
+
+
 def test_heavy_sources_lead_early(spark):
     rows = [(i, s, 10, i * 2**54 - 2**62) for i in range(500) for s in ("a", "b", "c")]
     got = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, source string, size long, `order` long")).toPandas()
