@@ -46,7 +46,9 @@ def start_relay_stream(
     source = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
 
     def deliver(batch: DataFrame, epoch: int) -> None:
-        classified = E.classified(batch)
+        # A few large files would keep as few tasks busy. Bodies are parsed once for all sinks.
+        spread = batch.repartition(spark.sparkContext.defaultParallelism, "seq")
+        classified = E.classified(spread).persist()
         classified.where(F.col("kind") == "invalid").select("seq", "received_at", "queue", "message_id", "body").write.mode(
             "append"
         ).parquet(f"{out_dir}/quarantine")
@@ -61,6 +63,7 @@ def start_relay_stream(
             stamped.select("seq").write.mode("append").parquet(f"{out_dir}/relayed")
         finally:
             stamped.unpersist()
+            classified.unpersist()
 
     writer = source.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -121,6 +121,17 @@ def test_the_stream_finds_objects_stored_after_its_start(spark, tmp_path):
     assert set(sent) == {1, 2} and all(f"text {seq}" in payload for seq, payload in sent.items())
 
 
+def test_a_single_file_is_relayed_by_many_tasks(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    settings = spark.createDataFrame([("NODE_NAME", "hub"), ("SQS_URL_1", "q")], "name string, value string")
+    # Made-up messages for the test.
+    rows = spark.range(500).selectExpr("id AS seq", "timestamp'2026-03-01' AS received_at", "'q' AS queue", "string(id) AS message_id", """'{"source":"AWS:EC2","message":"hi"}' AS body""")
+    rows.coalesce(1).write.parquet(landing)
+    start_relay_stream(spark, landing, rows.schema, lambda: objects(spark), settings, out, str(tmp_path / "ckpt")).awaitTermination()
+    assert delivered(spark, out).count() == 500
+    assert len(spark.read.parquet(f"{out}/outbox").inputFiles()) == spark.sparkContext.defaultParallelism > 1
+
+
 def test_only_the_relays_own_settings_are_read(spark):
     rows = [("NODE_NAME", "hub"), ("SQS_URL_1", "q"), ("SQS_URL_X", "no"), ("PARAM_COUNTER_1", "hits"), ("hits", "7"), ("misses", "1"), (None, "x")]
     values = read_settings(spark.createDataFrame(rows, "name string, value string"), ["SQS_URL"])
