@@ -64,6 +64,13 @@ def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _sized(df: DataFrame) -> DataFrame:
+    """``df`` kept and counted. Spark then knows its true size, and joins a small one by sending it to the lines, not the lines to it."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def committed_runs(spark: SparkSession, state_dir: str) -> DataFrame:
     return read_if_there(
         spark,
@@ -127,7 +134,7 @@ def take_in_lines(spark: SparkSession, lines: DataFrame, state_dir: str, batch:
     """Store what is new in ``lines`` and return (the new lines, all lines of the deliveries they belong to)."""
     lines = lines.select(*_LINE_COLUMNS)
     known = known_deliveries(spark, state_dir)
-    changed = materialize(fingerprints(lines).join(known, [*DELIVERY, "n_lines", "fingerprint"], "left_anti"))
+    changed = _sized(materialize(fingerprints(lines).join(known, [*DELIVERY, "n_lines", "fingerprint"], "left_anti")))
     begun = materialize(known.join(changed, DELIVERY, "left_semi"))
     new, old, since = lines.join(changed, DELIVERY, "left_semi"), None, F.lit(batch)
     rewritten = begun.select(*DELIVERY).limit(0)
@@ -153,6 +160,7 @@ def take_in_lines(spark: SparkSession, lines: DataFrame, state_dir: str, batch:
     else:
         files = changed.withColumn("since", since)
     files.select(*DELIVERY, "n_lines", "fingerprint", bucket.alias("bucket"), "since", *run).write.mode("append").partitionBy("batch", "attempt").parquet(f"{state_dir}/files")
+    changed.unpersist()
     return new, whole
 
 
@@ -178,10 +186,10 @@ def run_ledger_job(
         return df.withColumn("batch", F.lit(batch)).withColumn("attempt", F.lit(attempt))
 
     fresh, new_lines = take_in_lines(spark, lines, state_dir, batch, attempt)
-    merged = updates = summary = None
+    newest = latest = counted = merged = updates = summary = None
     try:
         # Of a file delivered twice in one run, the later delivery is the one to report on.
-        newest = new_lines.groupBy("object_key").agg(F.max("delivered_at").alias("delivered_at"))
+        newest = _sized(new_lines.groupBy("object_key").agg(F.max("delivered_at").alias("delivered_at")))
         reported = new_lines.join(newest, DELIVERY, "left_semi")
         catalog = C.file_catalog(reported)
         currencies = C.cost_currency(reported)
@@ -190,11 +198,14 @@ def run_ledger_job(
             f"{state_dir}/rejects"
         )
 
-        # Aggregated per file, date and dimensions: far smaller than the lines, and used three times.
-        updates = C.delivery_updates(new_lines).persist(StorageLevel.MEMORY_AND_DISK)
+        # Most deliveries of a long history are replaced by later ones: find those that count before adding up their lines.
+        latest = _sized(C.latest_deliveries(new_lines))
+        # Kept, so that dates and costs are parsed for these lines only.
+        counted = C.lines_of_latest(new_lines.drop("currency_code", "pricing_currency"), latest).persist(StorageLevel.MEMORY_AND_DISK)
+        updates = C.delivery_updates(counted).persist(StorageLevel.MEMORY_AND_DISK)
         merged = C.ledger_merge(current_ledger(spark, state_dir), updates).persist(StorageLevel.MEMORY_AND_DISK)
         cutoff = C.retention_cutoff(as_of, days)
-        changed = updates.select("report_date").distinct()
+        changed = latest.select("report_date").distinct()
         expired = merged.where(F.col("report_date") < F.lit(cutoff)).select("report_date").distinct()
         touched = changed.unionByName(expired).distinct()
 
@@ -209,7 +220,7 @@ def run_ledger_job(
         ).partitionBy("batch", "attempt").parquet(f"{state_dir}/dates")
 
         summary = C.ledger_run_summary(catalog, currencies, merged, as_of, days)
-        summary = summary.withColumn("tags_updated", F.lit(updates.select("tag").distinct().count()).cast("long"))
+        summary = summary.withColumn("tags_updated", F.lit(latest.select("tag").distinct().count()).cast("long"))
         if first_currency is not None:
             summary = summary.withColumn("currency_code", F.lit(first_currency))
         summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
@@ -223,7 +234,7 @@ def run_ledger_job(
         # The summary commits the run.
         tagged(summary).write.mode("append").partitionBy("batch", "attempt").parquet(f"{state_dir}/runs")
     finally:
-        for kept in (merged, updates, summary):
+        for kept in (merged, updates, counted, latest, newest, summary):
             if kept is not None:
                 kept.unpersist()
     return committed_runs(spark, state_dir).where((F.col("batch") == batch) & (F.col("attempt") == attempt))

@@ -196,6 +196,24 @@ def test_a_run_reads_only_the_buckets_and_runs_of_files_it_continues(spark, tmp_
     assert L.stored_lines(spark, state, begun.limit(0)).count() == 0
 
 
+def test_only_lines_that_can_reach_the_ledger_are_added_up(spark, tmp_path, monkeypatch):
+    key = lambda n: f"cur/20240115T0{n}0000Z/part-0.csv"
+    at = lambda n: T0 + dt.timedelta(hours=n)
+    rows = [line(key(n), k, str(n), tag=tag, at=at(n)) for n in range(1, 6) for k, tag in enumerate(["web", "db", None], 1)]
+    # The last file has no cost for "web", so it replaces that of "db" only.
+    rows += [line(key(6), 1, "0", tag="web", at=at(6)), line(key(6), 2, "7", tag="db", at=at(6)), line(key(6), 2, "7", tag="db", at=at(6))]
+    added = []
+
+    def updates(lines, add_up=C.delivery_updates):
+        added.append({(r.object_key, r.line_no) for r in lines.collect()})
+        return add_up(lines)
+
+    monkeypatch.setattr(C, "delivery_updates", updates)
+    run_ledger_job(spark, frame(spark, rows), str(tmp_path), "2024-01-31")
+    assert added == [{(key(5), 1), (key(5), 3), (key(6), 2)}]
+    assert {r.tag: r.cost for r in read_ledger(spark, str(tmp_path)).collect()} == {"web": 5, "Untagged": 5, "db": 7}
+
+
 def test_run_summaries_count_their_own_tags_and_keep_the_first_currency(spark, tmp_path):
     runs = [
         [("r-20260310T000000Z.csv", 1, "a", "10", None, 11), ("r-20260310T000000Z.csv", 2, "b", "10", None, 11)],
