Leave payloads out of the relay stream's sorts (event_relay_stream)

Symptom: tasks of the relay stream spill to disk, more so the larger the messages and micro-batches are.
Evidence: with 459,112 envelopes, 6 cores and little memory, Spark's event log shows 362 MB spilled to disk: 225 MB where delivered() sorts all payloads twice to find copies, 115 MB where payloads are sorted by target kind to be written.
Fix: delivered() looks for repeated deliveries without their payloads and sorts only the payloads of those; the stream writes each target kind by itself, which needs no sort.
Effect: at 1 GB of input CPU 1947 -> 1875 s, shuffle 3.64 -> 2.05 GB, spill 0.39 -> 0.00 GB, read 12.67 -> 17.40 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 839 -> 336 MB; at 6 GB of input CPU 6099 -> 5386 s, shuffle 21.34 -> 11.86 GB, spill 10.64 -> 0.67 GB, read 75.48 -> 103.01 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 1309 -> 705 MB; with hot keys, at 1 GB of input CPU 1981 -> 1906 s, shuffle 3.64 -> 2.05 GB, spill 0.39 -> 0.00 GB, read 12.67 -> 17.40 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 839 -> 336 MB.

@@ -82,8 +82,12 @@ def event_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_outbox(spark, out)
 
 
-def write_outbox(outbox: DataFrame, path: str) -> None:
-    outbox.write.mode("append").partitionBy("target_kind").parquet(path)
+def write_outbox(outbox: DataFrame, path: str, kind: str | None = None) -> None:
+    """Payloads partitioned by target kind. Where all are of one ``kind``, naming it saves their sort by kind."""
+    if kind is None:
+        outbox.write.mode("append").partitionBy("target_kind").parquet(path)
+    else:
+        outbox.drop("target_kind").write.mode("append").parquet(f"{path}/target_kind={kind}")
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:

@@ -19,8 +19,12 @@ from pyspark.sql.types import StructType
 from opsflow.functions.settings import RelayConfig, numbered
 from opsflow.operators import events as E
 from opsflow.plans.relay import read_archive, read_outbox, write_archive, write_outbox
+from opsflow.session import materialize
 from opsflow.streaming.numbered import read_numbered, start_numbered_stream
 
+# Up to so many envelopes delivered again are sent to every task that reads the outbox.
+MAX_REPEATED = 100_000
+
 
 def _day(epoch_seconds: Column | str) -> Column:
     return F.to_date(F.timestamp_seconds(epoch_seconds))
@@ -55,8 +59,11 @@ def start_relay_stream(
         extracted = E.event_extract(classified, read_objects(), config.api_mode)
         stamped = E.event_stamp(E.event_loop_guard(extracted, config.node), config.node_kind, config.node).persist()
         try:
+            # Each kind is written by itself: sorting payloads into their folders takes a task's memory.
+            for kind in [k for k in E.DELIVERY_TARGETS.values() if config.of_kind(k)] or [None]:
+                of_kind = E.event_fan_out(stamped, [t for t in config.targets if t[0] == kind])
+                write_outbox(E.event_outbox(of_kind), f"{out_dir}/outbox", kind)
             fan = E.event_fan_out(stamped, config.targets)
-            write_outbox(E.event_outbox(fan), f"{out_dir}/outbox")
             write_archive(E.event_archive(fan, config.node), config.node, f"{out_dir}/archive")
             log = E.event_ttl_log(stamped, config.node).withColumn("expires_on", _day("expires_at"))
             log.write.mode("append").partitionBy("expires_on").parquet(f"{out_dir}/message_log")
@@ -71,8 +78,19 @@ def start_relay_stream(
 
 
 def delivered(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Deliveries so far, one row per (seq, target_kind, target) however often each was sent."""
-    return read_outbox(spark, f"{out_dir}/outbox").dropDuplicates(["seq", "target_kind", "target"])
+    """Deliveries so far, one row per (seq, target_kind, target) however often each was sent.
+
+    Few envelopes are delivered again. They are found without the payloads, and only theirs are moved and sorted.
+    """
+    rows = read_outbox(spark, f"{out_dir}/outbox")
+    sent = rows.select("seq", F.xxhash64("target_kind", "target").alias("_to")).groupBy("seq", "_to").count()
+    repeated = materialize(sent.where("count > 1").select(F.col("seq").alias("_repeated")).distinct())
+    keys = ["seq", "target_kind", "target"]
+    if repeated.count() > MAX_REPEATED:
+        return rows.dropDuplicates(keys)
+    same = F.col("seq").eqNullSafe(F.col("_repeated"))
+    once = rows.join(F.broadcast(repeated), same, "left_anti")
+    return once.unionByName(rows.join(F.broadcast(repeated), same, "left_semi").dropDuplicates(keys))
 
 
 def archived(spark: SparkSession, out_dir: str) -> DataFrame:

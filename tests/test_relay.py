@@ -6,6 +6,7 @@ import json
 from opsflow.functions.settings import numbered, numbered_targets, read_settings
 from opsflow.operators import events as E
 from opsflow.plans import relay as R
+from opsflow.streaming import relay as stream
 from opsflow.streaming.relay import delivered, start_relay_stream
 
 T = dt.datetime(2026, 3, 1, 10, 0, 0, 1)
@@ -132,6 +133,40 @@ def test_a_single_file_is_relayed_by_many_tasks(spark, tmp_path):
     assert len(spark.read.parquet(f"{out}/outbox").inputFiles()) == spark.sparkContext.defaultParallelism > 1
 
 
+DELIVERY = "seq long, target_kind string, target string, payload string"
+
+
+def _final_plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def test_only_repeated_deliveries_are_sorted(spark, tmp_path, monkeypatch):
+    out, sent = str(tmp_path), [(1, "queue", "a", "x"), (1, "queue", "b", "x"), (2, "queue", "a", "y"), (None, "queue", "a", "z"), (1, "http", None, "x")]
+    R.write_outbox(spark.createDataFrame(sent, DELIVERY), f"{out}/outbox")
+    once = delivered(spark, out)
+    assert "Aggregate" not in _final_plan(once)
+    assert {tuple(r) for r in once.collect()} == set(sent) and once.count() == len(sent)
+
+    again = [(1, "queue", "b", "x"), (None, "queue", "a", "z"), (3, "queue", "a", "w")]
+    R.write_outbox(spark.createDataFrame(again, DELIVERY), f"{out}/outbox", "queue")
+    for most in (stream.MAX_REPEATED, 0):
+        monkeypatch.setattr(stream, "MAX_REPEATED", most)
+        rows = [tuple(r) for r in delivered(spark, out).collect()]
+        assert len(rows) == len(sent) + 1 and set(rows) == {*sent, *again}
+
+
+def test_a_relay_without_targets_has_no_deliveries(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    row = (0, dt.datetime(2026, 3, 1), "q", "m", json.dumps({"source": "aws:lambda", "message": "hello"}))
+    env = spark.createDataFrame([row], "seq long, received_at timestamp, queue string, message_id string, body string")
+    env.write.parquet(landing)
+    objects = spark.createDataFrame([], "bucket string, key string, body binary")
+    settings = spark.createDataFrame([("NODE_NAME", "hub"), ("NODE_KIND", "Lambda")], "name string, value string")
+    start_relay_stream(spark, landing, env.schema, lambda: objects, settings, out, str(tmp_path / "ckpt")).awaitTermination()
+    assert delivered(spark, out).count() == 0
+
+
 def test_only_the_relays_own_settings_are_read(spark):
     rows = [("NODE_NAME", "hub"), ("SQS_URL_1", "q"), ("SQS_URL_X", "no"), ("PARAM_COUNTER_1", "hits"), ("hits", "7"), ("misses", "1"), (None, "x")]
     values = read_settings(spark.createDataFrame(rows, "name string, value string"), ["SQS_URL"])
