@@ -35,27 +35,36 @@ def last_before(
     order: Sequence[str],
     value: str,
     out: str,
-    bucket: Column,
+    bucket: Column | str,
     inclusive: bool = False,
+    start: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the ``value`` of the last row before this one (by ``order``) among rows of the
     same ``keys`` with a non-null ``value``; with ``inclusive`` the row itself counts too.
-    ``order`` must order the rows of a key totally and agree with ``bucket``."""
+    ``order`` must order the rows of a key totally and agree with ``bucket``. Where ``bucket`` names a column of ``rows``,
+    further lookups over it find the rows in place and need no shuffle. ``start`` has the ``value`` of some ``keys`` before
+    their first row."""
     keys, order = list(keys), list(order)
-    with_b = rows.withColumn(_B, bucket)
+    b = bucket if isinstance(bucket, str) else _B
+    with_b = rows if isinstance(bucket, str) else rows.withColumn(_B, bucket)
     end = 0 if inclusive else -1
-    inside = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    inside = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     local = with_b.withColumn("_ord_local", F.last(value, ignorenulls=True).over(inside))
 
     filled = F.col(value).isNotNull()
-    summary = with_b.groupBy(*keys, _B).agg(
+    summary = with_b.groupBy(*keys, b).agg(
         F.max_by(F.when(filled, F.col(value)), F.when(filled, F.struct(*order))).alias("_ord_last")
     )
-    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(*keys, _B, F.last("_ord_last", ignorenulls=True).over(earlier).alias("_ord_carried"))
+    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*keys, b, F.last("_ord_last", ignorenulls=True).over(earlier).alias("_ord_carried"))
+    if start is not None:
+        # One row per bucket meets the start values, not every row.
+        carried = carried.join(start.select(*keys, F.col(value).alias("_ord_start")), keys, "left").select(
+            *keys, b, F.coalesce("_ord_carried", "_ord_start").alias("_ord_carried")
+        )
 
     return (
-        local.join(carried, [*keys, _B], "left")
+        local.join(carried, [*keys, b], "left")
         .withColumn(out, F.coalesce(F.col("_ord_local"), F.col("_ord_carried")))
         .drop(_B, "_ord_local", "_ord_carried")
     )

@@ -21,6 +21,26 @@ def test_last_before_carries_values_across_buckets(spark):
     assert totals == {s: s for s in range(1, 30)}
 
 
+def test_last_before_starts_from_given_values(spark):
+    df = spark.createDataFrame([("k", 1, None), ("k", 4, "v4"), ("k", 9, None), ("j", 5, None), (None, 6, None)], "key string, seq long, value string")
+    start = spark.createDataFrame([("k", "k0"), ("i", "i0"), (None, "n0")], "key string, value string")
+    found = last_before(df, ["key"], ["seq"], "value", "prev", seq_bucket("seq", 3), start=start)
+    assert {r.seq: r.prev for r in found.collect()} == {1: "k0", 4: "k0", 9: "v4", 5: None, 6: None}
+
+
+def test_a_second_lookup_over_the_same_buckets_finds_its_rows_in_place(spark):
+    df = spark.createDataFrame([("k", s, f"v{s}") for s in range(9)], "key string, seq long, value string").withColumn("part", seq_bucket("seq", 3))
+
+    def twice(bucket):
+        once = last_before(df, ["key"], ["seq"], "value", "before", bucket)
+        return last_before(once, ["key"], ["seq"], "before", "two_before", bucket)
+
+    shuffles = lambda rows: rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    named, computed = twice("part"), twice(seq_bucket("seq", 3))
+    assert shuffles(named) < shuffles(computed)
+    assert sorted(r.two_before or "" for r in named.collect()) == sorted(r.two_before or "" for r in computed.collect())
+
+
 def test_uppercase_counts_match_the_unicode_property(spark, sf01):
     rows = spark.read.parquet(f"{sf01}/stored_objects.parquet").where("bucket = 'ops-inbox'").dropDuplicates(["bucket", "key"]).collect()
     exp = {}
